@@ -38,10 +38,10 @@ def explode_slots(ranges: DataFrame, keys: Sequence[str], first_us: str, k_start
     lo = F.greatest(F.col(k_start), F.ceil((F.col(CHUNK) * chunk - first) / step))
     hi = F.least(F.col(k_end), F.floor(((F.col(CHUNK) + 1) * chunk - 1 - first) / step))
     r = (r.repartition(*keys, CHUNK)
-          .withColumn("_lo", lo.cast("long")).withColumn("_hi", hi.cast("long"))
-          .where(F.col("_hi") >= F.col("_lo"))
-          .withColumn("_k", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-          .drop("_lo", "_hi"))
+          .withColumn("_slot_lo", lo.cast("long")).withColumn("_slot_hi", hi.cast("long"))
+          .where(F.col("_slot_hi") >= F.col("_slot_lo"))
+          .withColumn("_k", F.explode(F.sequence(F.col("_slot_lo"), F.col("_slot_hi"))))
+          .drop("_slot_lo", "_slot_hi"))
     return r.withColumn("ts", slot_time(first, F.col("_k"), step_us))
 
 

@@ -24,6 +24,11 @@ def decimal(col: str) -> str:
             f"THEN try_cast(trim({col}) AS DOUBLE) END")
 
 
+def round2(expr: str) -> str:
+    """Half-even rounding to 2 decimals of a double's shortest decimal form."""
+    return f"round_even(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE"
+
+
 def local(col: str) -> str:
     """Europe/Helsinki wall-clock time of a UTC timestamp."""
     return f"(({col}) AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Helsinki'"
@@ -33,6 +38,11 @@ PARSED = f"""parsed AS (
   SELECT point_id, source_file, line_no, {instant('start_time')} AS ts, {decimal('value')} AS value
   FROM meter_readings)"""
 
+PARSED_WITH_TEXT = f"""parsed AS (
+  SELECT point_id, source_file, line_no, {instant('start_time')} AS ts, {decimal('value')} AS value,
+         meter_readings.value AS txt
+  FROM meter_readings)"""
+
 PARSED_PRICES = f"""parsed_prices AS (
   SELECT area_id, source_file, line_no, {instant('hour')} AS ts, {decimal('price')} AS price
   FROM spot_prices)"""
@@ -112,8 +122,8 @@ PRICES_DEDUPED = """prices_deduped AS (
 MONTHLY_PRICE = f"""monthly_price AS (
   SELECT area_id, year(lt)::INT AS year, month(lt)::INT AS month, avg(price) AS avg_price_eur_mwh
   FROM (SELECT *, {local('ts')} AS lt FROM prices_deduped WHERE ts IS NOT NULL)
-  GROUP BY ALL
-  HAVING NOT (year(lt) = 2026 AND month(lt) = 8))"""
+  WHERE NOT (year(lt) = 2026 AND month(lt) = 8)
+  GROUP BY 1, 2, 3)"""
 
 PRICE_CHAIN = [PARSED_PRICES, PRICES_DEDUPED, MONTHLY_PRICE]
 
@@ -146,3 +156,19 @@ SITE_CHAIN = [*CLEAN_CHAIN, SITES, ALIGNED]
 def with_ctes(parts: list[str], body: str) -> str:
     """One statement: the CTEs in ``parts``, then ``body``."""
     return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+def extremes_cte(source: str, key: str, value: str) -> str:
+    """Highest and lowest month per key, per year and over all years (ties to the earliest)."""
+    ranked = []
+    for label, order in (("highest", "DESC"), ("lowest", "ASC")):
+        ranked.append(f"""SELECT {key}, period, '{label}' AS extreme, year, month, {value} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key}, period ORDER BY {value} {order}, year, month) AS r
+    FROM periods) WHERE r = 1""")
+    return f"""periods AS (
+  SELECT *, year::VARCHAR AS period FROM {source} WHERE {value} IS NOT NULL
+  UNION ALL SELECT *, 'all' AS period FROM {source} WHERE {value} IS NOT NULL),
+extremes AS (
+  {ranked[0]}
+  UNION ALL
+  {ranked[1]})"""

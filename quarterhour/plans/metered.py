@@ -216,12 +216,12 @@ SELECT point_id, ts, count(*) AS versions,
 FROM parsed WHERE ts IS NOT NULL
 GROUP BY point_id, ts HAVING count(DISTINCT value) >= 2""")
 
-CLEANING_AUDIT_SQL = S.with_ctes(S.CLEAN_CHAIN[:6], """
+CLEANING_AUDIT_SQL = S.with_ctes(S.CLEAN_CHAIN[:6], f"""
 SELECT r.point_id, r.rows_in, r.rows_in - d.n AS duplicate_timestamps_removed,
        coalesce(mm.n, 0) AS duplicates_with_mismatched_values,
        d.bad_ts AS dropped_bad_timestamp, d.missing AS dropped_missing_value,
        d.bad_ts + d.missing AS rows_dropped_total,
-       round_even(f.lower_fence, 2) AS iqr_lower_bound, round_even(f.upper_fence, 2) AS iqr_upper_bound,
+       {S.round2('f.lower_fence')} AS iqr_lower_bound, {S.round2('f.upper_fence')} AS iqr_upper_bound,
        coalesce(v.non_pos, 0) AS values_non_positive, coalesce(v.outliers, 0) AS values_flagged_outlier,
        coalesce(v.off_grid, 0) AS off_grid_rows_dropped,
        coalesce(g.n, 0) - coalesce(v.n, 0) AS missing_intervals_filled, coalesce(g.n, 0) AS rows_out
