@@ -18,3 +18,14 @@ def movement_label(a: Column, b: Column) -> Column:
             .when(s > 0, F.lit("same"))
             .when(s < 0, F.lit("inverse"))
             .otherwise(F.lit("flat")))
+
+
+def round_half_even(x, digits: int = 2) -> Column:
+    """Round half to even at ``digits`` decimals, treating values within 1e-12 of a tie as ties.
+
+    Figures such as fences and means are computed in floating point, so a value
+    that is exactly ``x.xx5`` in decimal may arrive as ``x.xx4999...``; rounding
+    to 12 decimals first removes that noise before the half-even rule applies.
+    """
+    c = F.col(x) if isinstance(x, str) else x
+    return F.bround(F.bround(c, 12), digits)

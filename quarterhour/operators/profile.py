@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhour.functions.change import round_half_even
 from quarterhour.functions.parsing import value_dtype
 
 
 def _rounded(c: Column) -> Column:
-    return F.bround(c, 2)
+    return round_half_even(c)
 
 
 def profile(parsed: DataFrame, keys: Sequence[str], value: str, text: str,

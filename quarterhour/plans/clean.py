@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhour.functions.calendar import calendar_fields, local_time
+from quarterhour.functions.change import round_half_even
 from quarterhour.operators.chunks import DAY_MICROS
 from quarterhour.operators.dedupe import keep_last
 from quarterhour.operators.fences import FENCE_MULTIPLIER, iqr_fences
@@ -98,8 +99,8 @@ class SeriesClean:
             F.count(F.lit(1)).alias("_deduped"),
             F.count_if(F.col("_mismatch")).alias("duplicates_with_mismatched_values"),
             F.count_if(F.col("value").isNull()).alias("dropped_missing_value"))
-        fences = self.fences.select(*k, F.bround("lower_fence", 2).alias("iqr_lower_bound"),
-                                    F.bround("upper_fence", 2).alias("iqr_upper_bound"))
+        fences = self.fences.select(*k, round_half_even("lower_fence").alias("iqr_lower_bound"),
+                                    round_half_even("upper_fence").alias("iqr_upper_bound"))
         rep = self.repaired
         first = F.unix_micros(F.col("_first_ts"))
         grid = rep.groupBy(*k).agg(

@@ -216,6 +216,15 @@ SELECT point_id, ts, count(*) AS versions,
 FROM parsed WHERE ts IS NOT NULL
 GROUP BY point_id, ts HAVING count(DISTINCT value) >= 2""")
 
+INGEST_RAW_READINGS_SQL = f"""
+SELECT point_id, source_file, line_no, ts, value,
+       CASE WHEN ts IS NULL THEN 'bad_time'
+            WHEN txt IS NULL OR trim(txt) = '' THEN 'missing_value'
+            WHEN value IS NULL THEN 'bad_value' ELSE 'ok' END AS status,
+       epoch_us(ts) % 900000000 = 0 AS on_grid
+FROM (SELECT point_id, source_file, line_no, {S.instant('start_time')} AS ts,
+             {S.decimal('value')} AS value, value AS txt FROM meter_readings)"""
+
 CLEANING_AUDIT_SQL = S.with_ctes(S.CLEAN_CHAIN[:6], f"""
 SELECT r.point_id, r.rows_in, r.rows_in - d.n AS duplicate_timestamps_removed,
        coalesce(mm.n, 0) AS duplicates_with_mismatched_values,

@@ -143,6 +143,14 @@ CLEAN_PRICES_MONTHLY_SQL = S.with_ctes(S.PRICE_CHAIN, "SELECT * FROM monthly_pri
 
 DEDUPE_PRICES_KEEP_LAST_SQL = S.with_ctes(S.PRICE_CHAIN[:2], "SELECT * FROM prices_deduped")
 
+INGEST_RAW_PRICES_SQL = f"""
+SELECT area_id, source_file, line_no, ts, price,
+       CASE WHEN ts IS NULL THEN 'bad_time'
+            WHEN txt IS NULL OR trim(txt) = '' THEN 'missing_value'
+            WHEN price IS NULL THEN 'bad_value' ELSE 'ok' END AS status
+FROM (SELECT area_id, source_file, line_no, {S.instant('hour')} AS ts,
+             {S.decimal('price')} AS price, price AS txt FROM spot_prices)"""
+
 PROFILE_PRICE_SQL = S.with_ctes([S.PARSED_PRICES.replace(
     "AS price\n", "AS price, spot_prices.price AS txt\n")], f"""
 SELECT area_id, count(*) AS row_count, count(*) FILTER (WHERE ts IS NULL) AS null_hour,

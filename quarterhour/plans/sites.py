@@ -276,6 +276,22 @@ FROM daily
 WINDOW w AS (PARTITION BY site_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)""",
                                 [_DAILY])
 
+_ROLLING = """rolling AS (
+  SELECT site_id, date, avg(consumption) OVER w AS rolling_consumption,
+         avg(production) OVER w AS rolling_production
+  FROM daily
+  WINDOW w AS (PARTITION BY site_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))"""
+
+FORECAST_ROLLING_SQL = _site_sql("""
+SELECT site_id, h::INT AS h, (last_date + h::INT) AS date,
+       last_c + h * slope_c AS forecast_consumption, last_p + h * slope_p AS forecast_production
+FROM (SELECT site_id, max(date) AS last_date,
+             coalesce(regr_slope(rolling_consumption, date - DATE '1970-01-01'), 0) AS slope_c,
+             coalesce(regr_slope(rolling_production, date - DATE '1970-01-01'), 0) AS slope_p,
+             arg_max(rolling_consumption, date) AS last_c, arg_max(rolling_production, date) AS last_p
+      FROM rolling GROUP BY site_id)
+CROSS JOIN range(1, 15) AS t(h)""", [_DAILY, _ROLLING])
+
 ROLLING_BALANCE_SQL = _site_sql("""
 SELECT site_id, date, balance, avg(balance) OVER (PARTITION BY site_id ORDER BY date
          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS rolling_balance

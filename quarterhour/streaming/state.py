@@ -1,0 +1,106 @@
+"""Per-window state of streaming jobs: the latest line of every slot in the window.
+
+Windowed figures over revised readings cannot be kept as running sums: a revision
+replaces a value, and a later empty value deletes one.  Each window (a point's
+UTC hour, a site's local day, an area's local month) therefore keeps, as its
+streaming state, the latest line per slot - the line greatest in ``(source_file,
+line_no)`` - and recomputes its figure from that small set whenever a micro-batch
+touches it.  A window's state is bounded by its slots (4 per hour, about 200 per
+site-day, about 744 per area-month), so state grows with the number of windows
+and is spread over the state store's partitions by window key.
+
+The functions here are the per-group bodies of ``applyInPandasWithState``; they
+see one window's new lines as pandas frames and the window's state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+#: State of a window: the latest line of each slot, as parallel arrays.
+SLOT_STATE_SCHEMA = ("slot array<bigint>, source_file array<string>, line_no array<bigint>, "
+                     "value array<double>")
+
+ARRIVAL = ["source_file", "line_no"]
+
+
+def _merge(batches: Iterator[pd.DataFrame], state: GroupState) -> pd.DataFrame:
+    """The window's earlier latest lines and its new lines, reduced to the latest per slot."""
+    frames = [b[["slot", "source_file", "line_no", "value"]] for b in batches]
+    if state.exists:
+        slot, source_file, line_no, value = state.get
+        frames.append(pd.DataFrame({"slot": slot, "source_file": source_file,
+                                    "line_no": line_no, "value": value}))
+    rows = pd.concat(frames, ignore_index=True)
+    rows["value"] = rows["value"].astype("float64")
+    rows = rows.sort_values(["slot", *ARRIVAL], kind="stable")
+    latest = rows.drop_duplicates("slot", keep="last")
+    state.update((latest["slot"].astype("int64").tolist(), latest["source_file"].tolist(),
+                  latest["line_no"].astype("int64").tolist(),
+                  [None if pd.isna(v) else float(v) for v in latest["value"]]))
+    return latest
+
+
+HOURLY_OUTPUT_SCHEMA = ("point_id long, window_us long, avg_value double, readings long, "
+                        "deleted boolean")
+
+
+def hourly_window(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Mean and count of a point-hour's latest non-null values; deleted when none remain.
+
+    ``slot`` is the instant in epoch microseconds.
+    """
+    point_id, window_us = key
+    latest = _merge(batches, state)
+    values = latest["value"].dropna()
+    yield pd.DataFrame({"point_id": [int(point_id)], "window_us": [int(window_us)],
+                        "avg_value": [float(values.mean()) if len(values) else None],
+                        "readings": [int(len(values))], "deleted": [len(values) == 0]})
+
+
+DAILY_OUTPUT_SCHEMA = ("site_id long, day long, consumption double, production double, "
+                       "balance double, slots long, deleted boolean")
+
+
+def daily_balance(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Means over a site-day's instants where both points have a positive latest value.
+
+    ``slot`` encodes the instant and the point's role: ``2 * epoch_micros`` for
+    consumption, plus one for production, so one state holds both series.
+    """
+    site_id, day = key
+    latest = _merge(batches, state)
+    positive = latest[latest["value"] > 0]
+    role = positive["slot"] % 2
+    instant = positive["slot"] // 2
+    cons = pd.Series(positive["value"].values[role.values == 0],
+                     index=instant.values[role.values == 0])
+    prod = pd.Series(positive["value"].values[role.values == 1],
+                     index=instant.values[role.values == 1])
+    both = cons.index.intersection(prod.index)
+    n = len(both)
+    c = float(cons.loc[both].mean()) if n else None
+    p = float(prod.loc[both].mean()) if n else None
+    yield pd.DataFrame({"site_id": [int(site_id)], "day": [int(day)], "consumption": [c],
+                        "production": [p], "balance": [p - c if n else None],
+                        "slots": [n], "deleted": [n == 0]})
+
+
+MONTHLY_OUTPUT_SCHEMA = ("area_id long, year int, month int, avg_price_eur_mwh double, "
+                         "deleted boolean")
+
+
+def monthly_price(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Mean of an area-month's latest non-null prices; null when every latest price is null."""
+    area_id, year, month = key
+    latest = _merge(batches, state)
+    prices = latest["value"].dropna()
+    yield pd.DataFrame({"area_id": [int(area_id)], "year": [int(year)], "month": [int(month)],
+                        "avg_price_eur_mwh": [float(prices.mean()) if len(prices) else None],
+                        "deleted": [len(latest) == 0]})
