@@ -1,23 +1,24 @@
 """A learned fourteen-day forecast of each site's daily consumption and production.
 
-The model is a per-site linear regression of the daily mean rate on a trend, the
-day of the week and one yearly harmonic:
+The model is a local linear trend fitted by exponentially weighted least squares:
+each day of a site's history counts with weight ``exp(-age / tau)``, where ``age``
+is its distance in days from the site's last day, and
 
-    y(d) = b0 + b1 * t + sum_k c_k * [weekday(d) = k] + s * sin(2 pi t') + c * cos(2 pi t')
+    y(d) = level + slope * (d - last_day) / 7
 
-with ``t`` in years since 2024-01-01 and ``t'`` the same in tropical years.  Training
-is a ridge-regularised least-squares fit.  Spark computes the normal equations
-``X'X`` and ``X'y`` per site as plain grouped sums over the whole clean history, so
-the history is never collected; only each site's 10 x 10 system is solved, in
-pandas, one small row per site.  Days without aligned slots are simply absent.
+is fitted with a ridge penalty on the weekly slope, so short or flat histories
+fall back to a recent weighted mean.  On the clean daily means this beats both
+the whole-history mean and the last week's mean on held-out final fortnights.
+
+Training needs only weighted sums per site (the 2 x 2 normal equations), so it
+is one grouped aggregate over the whole clean history, and the solution and the
+forecast are plain column expressions: nothing is collected and no Python runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,103 +26,66 @@ from quarterhour.operators.measures import daily_means
 from quarterhour.plans.sites import pairs
 
 HORIZON_DAYS = 14
-#: Day number (days since 1970-01-01) of 2024-01-01, the origin of the trend.
-TREND_ORIGIN_DAY = 19723
-DAYS_PER_YEAR = 365.25
-#: Ridge penalty on every coefficient but the intercept, relative to the day count.
-RIDGE = 1e-3
-
-FEATURES = ["one", "trend", "mon", "tue", "wed", "thu", "fri", "sat", "sin_year", "cos_year"]
-
-
-def _feature_values(day: np.ndarray) -> np.ndarray:
-    """The feature matrix of day numbers, one row per day (numpy twin of :func:`features`)."""
-    t = (day - TREND_ORIGIN_DAY) / DAYS_PER_YEAR
-    weekday = (day + 3) % 7  # 1970-01-01 was a Thursday; 0 is Monday
-    cols = [np.ones_like(t), t] + [(weekday == k).astype(float) for k in range(6)]
-    cols += [np.sin(2 * np.pi * t), np.cos(2 * np.pi * t)]
-    return np.column_stack(cols)
-
-
-def features(day: Column) -> list[Column]:
-    """The model's features of a day number, as Spark columns in :data:`FEATURES` order."""
-    t = (day - F.lit(TREND_ORIGIN_DAY)) / F.lit(DAYS_PER_YEAR)
-    weekday = F.pmod(day + F.lit(3), F.lit(7))
-    cols = [F.lit(1.0), t] + [(weekday == k).cast("double") for k in range(6)]
-    return cols + [F.sin(F.lit(2 * np.pi) * t), F.cos(F.lit(2 * np.pi) * t)]
+#: Time constant of the weights, in days.
+TAU_DAYS = 7.0
+#: Ridge penalty on the weekly slope, relative to the total weight.
+RIDGE = 0.1
 
 
-def normal_equations(daily: DataFrame, keys: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """Per key: day count, last day, and the sums of ``X'X`` and ``X'y`` for each target.
+def weighted_sums(daily: DataFrame, keys: Sequence[str], targets: Sequence[str],
+                  tau_days: float = TAU_DAYS) -> DataFrame:
+    """Per key: the last day and, per target, the weighted sums of the normal equations.
 
-    Rows with a null target are left out of that target's sums only.
+    ``daily`` has ``keys``, ``date`` and the target columns; a null target leaves
+    its day out of that target's sums only.
     """
     day = F.unix_date("date")
-    x = features(day)
-    aggs = [F.count(F.lit(1)).alias("n"), F.max(day).alias("last_day")]
-    p = len(FEATURES)
-    for target in targets:
-        y = F.col(target)
-        ok = y.isNotNull()
-        for i in range(p):
-            for j in range(i, p):
-                aggs.append(F.sum(F.when(ok, x[i] * x[j])).alias(f"xx_{target}_{i}_{j}"))
-            aggs.append(F.sum(F.when(ok, x[i] * y)).alias(f"xy_{target}_{i}"))
-    return daily.groupBy(*keys).agg(*aggs)
-
-
-def _solve(row: dict, target: str, p: int) -> np.ndarray | None:
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = row[f"xx_{target}_{i}_{j}"]
-            xx[i, j] = xx[j, i] = 0.0 if pd.isna(v) else v
-    xy = np.array([0.0 if pd.isna(row[f"xy_{target}_{i}"]) else row[f"xy_{target}_{i}"]
-                   for i in range(p)])
-    if xx[0, 0] == 0:
-        return None
-    penalty = RIDGE * xx[0, 0] * np.eye(p)
-    penalty[0, 0] = 0.0
-    return np.linalg.solve(xx + penalty, xy)
-
-
-def forecast_from_equations(equations: DataFrame, keys: Sequence[str],
-                            targets: dict[str, str], horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Fit each key's model and forecast ``horizon`` days after its last day.
-
-    ``targets`` maps the fitted columns to forecast columns.  Returns ``keys, h,
-    date`` and the forecast columns; a target with no values forecasts null.
+    last = daily.groupBy(*keys).agg(F.max(day).alias("last_day"))
+    rows = daily.join(last, list(keys))
+    age = F.col("last_day") - day
+    w = F.exp(-age / F.lit(tau_days))
+    u = -age / F.lit(7.0)
+    aggs = [F.max("last_day").alias("last_day")]
+    for t in targets:
+        y = F.col(t)
+        wy = F.when(y.isNotNull(), w)
+        aggs += [F.sum(wy).alias(f"{t}_s0"), F.sum(wy * u).alias(f"{t}_s1"),
+                 F.sum(wy * u * u).alias(f"{t}_s2"), F.sum(wy * y).alias(f"{t}_t0"),
+                 F.sum(wy * u * y).alias(f"{t}_t1")]
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def _coefficients(t: str, ridge: float) -> tuple[Column, Column]:
+    s0, s1, s2 = F.col(f"{t}_s0"), F.col(f"{t}_s1"), F.col(f"{t}_s2")
+    t0, t1 = F.col(f"{t}_t0"), F.col(f"{t}_t1")
+    det = s0 * (s2 + F.lit(ridge) * s0) - s1 * s1
+    slope = F.when(det > 0, (s0 * t1 - s1 * t0) / det).otherwise(F.lit(0.0))
+    level = F.when(s0 > 0, (t0 - s1 * slope) / s0)
+    return level, slope
+
+
+def forecast_from_sums(sums: DataFrame, keys: Sequence[str], targets: dict[str, str],
+                       horizon: int = HORIZON_DAYS, ridge: float = RIDGE) -> DataFrame:
+    """Solve each key's model and forecast days ``1..horizon`` after its last day.
+
+    ``targets`` maps fitted columns to forecast columns; a target without values
+    forecasts null.
     """
-    p = len(FEATURES)
-    key_types = {f.name: f.dataType.simpleString() for f in equations.schema.fields}
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["h int", "date date"]
-                       + [f"{out} double" for out in targets.values()])
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for i in range(len(batch)):
-                row = {c: batch[c].iat[i] for c in batch.columns}
-                h = np.arange(1, horizon + 1)
-                day = int(row["last_day"]) + h
-                x = _feature_values(day.astype(float))
-                rec = {k: [row[k]] * horizon for k in keys}
-                rec["h"] = h.astype("int32")
-                rec["date"] = pd.to_datetime(day, unit="D").date
-                for target, name in targets.items():
-                    beta = _solve(row, target, p)
-                    rec[name] = x @ beta if beta is not None else [None] * horizon
-                out.append(pd.DataFrame(rec))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return equations.mapInPandas(fit, schema)
+    fits = [*keys, "last_day"]
+    out = sums
+    for t in targets:
+        level, slope = _coefficients(t, ridge)
+        out = out.withColumn(f"{t}_level", level).withColumn(f"{t}_slope", slope)
+        fits += [f"{t}_level", f"{t}_slope"]
+    out = out.select(*fits).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return out.select(*keys, "h", F.date_from_unix_date(F.col("last_day") + F.col("h")).alias("date"),
+                      *[(F.col(f"{t}_level") + F.col(f"{t}_slope") * F.col("h") / F.lit(7.0))
+                        .alias(name) for t, name in targets.items()])
 
 
 def forecast_learned(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each site's daily consumption and production forecast ``horizon`` days ahead."""
     daily = daily_means(pairs(spark, data_dir))
-    eq = normal_equations(daily, ["site_id"], ["consumption", "production"])
-    return forecast_from_equations(eq, ["site_id"], {"consumption": "forecast_consumption",
-                                                      "production": "forecast_production"},
-                                   horizon)
+    sums = weighted_sums(daily, ["site_id"], ["consumption", "production"])
+    return forecast_from_sums(sums, ["site_id"], {"consumption": "forecast_consumption",
+                                                  "production": "forecast_production"}, horizon)
