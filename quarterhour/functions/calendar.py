@@ -12,10 +12,13 @@ def local_time(ts="ts", zone: str = LOCAL_ZONE) -> Column:
     """Wall-clock time in ``zone`` as ``timestamp_ntz``.
 
     Local time is not a key: in autumn four quarter hours occur twice and in
-    spring four do not occur, so the UTC instant stays beside it.
+    spring four do not occur, so the UTC instant stays beside it.  The shifted
+    instant is read as wall time in the session zone, which
+    :func:`~quarterhour.session.configure` pins to UTC; this is several times
+    faster than ``convert_timezone`` and gives the same result.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), c.cast("timestamp_ntz"))
+    return F.from_utc_timestamp(c, zone).cast("timestamp_ntz")
 
 
 def calendar_fields(local="local_time") -> list[Column]:

@@ -30,9 +30,15 @@ def _col(c) -> Column:
 
 
 def parse_instant(text) -> Column:
-    """UTC ``timestamp`` from ISO-8601 text with a zone, else null."""
+    """UTC ``timestamp`` from ISO-8601 text with a zone, else null.
+
+    Only the zone letter may be lower case in text that passes the pattern; it is
+    upper-cased on those rare rows alone, because a general ``upper`` is Unicode
+    aware and several times slower than the cast itself.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_INSTANT), F.upper(t).try_cast("timestamp"))
+    zulu = F.when(t.endswith("z"), F.translate(t, "z", "Z")).otherwise(t)
+    return F.when(t.rlike(ISO_INSTANT), zulu.try_cast("timestamp"))
 
 
 def parse_decimal(text) -> Column:

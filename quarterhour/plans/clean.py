@@ -22,7 +22,7 @@ from quarterhour.operators.fences import FENCE_MULTIPLIER, iqr_fences
 from quarterhour.operators.grid import QUARTER_HOUR
 from quarterhour.operators.repair import (drop_unusable, fill_slots, flag_and_repair,
                                            gap_ranges, usable_readings)
-from quarterhour.session import LOCAL_ZONE
+from quarterhour.session import LOCAL_ZONE, cut_lineage
 
 CLEAN_SERIES_COLUMNS = ["point_id", "ts", "local_time", "value", "is_outlier", "year", "month",
                         "month_name", "month_year", "month_year_sort", "day", "hour"]
@@ -38,6 +38,10 @@ class SeriesClean:
     ``series_bound`` is an upper bound on the number of series (for instance the
     row count of the series dimension); per-series tables are broadcast only
     when it is known and at most :data:`BROADCAST_SERIES_LIMIT`.
+
+    With ``materialize`` the deduplicated rows and the first repair pass are each
+    computed once and cut from the lineage (see :func:`~quarterhour.session.cut_lineage`)
+    when first used: both feed many branches of the later stages and the audit.
     """
 
     parsed: DataFrame
@@ -47,6 +51,10 @@ class SeriesClean:
     fence_multiplier: float = FENCE_MULTIPLIER
     zone: str = LOCAL_ZONE
     series_bound: int | None = None
+    materialize: bool = False
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
 
     @property
     def _broadcast(self) -> bool:
@@ -55,7 +63,7 @@ class SeriesClean:
     @cached_property
     def deduped(self) -> DataFrame:
         """Last arrival per series and usable instant, values possibly null."""
-        return usable_readings(self.parsed, self.keys, chunk_micros=self.chunk_micros)
+        return self._cut(usable_readings(self.parsed, self.keys, chunk_micros=self.chunk_micros))
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -69,8 +77,8 @@ class SeriesClean:
     @cached_property
     def repaired(self) -> DataFrame:
         """Usable rows flagged and repaired by row position (off-grid rows included)."""
-        return flag_and_repair(self.usable, self.fences, self.keys,
-                               broadcast_fences=self._broadcast)
+        return self._cut(flag_and_repair(self.usable, self.fences, self.keys,
+                                         broadcast_fences=self._broadcast))
 
     @cached_property
     def filled(self) -> DataFrame:

@@ -34,7 +34,7 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_run(spark: SparkSession, data_dir: str) -> SeriesClean:
     """The stages of cleaning every metered point of ``data_dir``."""
     return SeriesClean(parsed_readings(spark, data_dir), KEYS,
-                       series_bound=series_bound(spark, data_dir))
+                       series_bound=series_bound(spark, data_dir), materialize=True)
 
 
 def clean_metered_series(spark: SparkSession, data_dir: str) -> DataFrame:

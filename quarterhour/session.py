@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Time zone of the local calendar used for months, days and hours.
 LOCAL_ZONE = "Europe/Helsinki"
@@ -44,3 +45,20 @@ def output_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once so that every later use reads it instead of recomputing it.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written there
+    by a reliable checkpoint, which survives the loss of executors and keeps the
+    rows' partitioning; without one they are persisted to memory and disk.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
