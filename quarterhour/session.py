@@ -52,7 +52,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder (``spark.checkpoint.dir``) the rows are written there
     by a reliable checkpoint, which survives the loss of executors and keeps the
-    rows' partitioning; without one they are persisted to memory and disk.
+    rows' partitioning; without one they are persisted to memory and disk.  An
+    eager checkpoint writes its rows in a second job after the first has counted
+    them, so the rows are cached for that one step and released after it.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
@@ -60,5 +62,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         if root:
             sc.setCheckpointDir(root)
     if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
