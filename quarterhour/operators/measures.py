@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhour.functions.calendar import calendar_fields, local_date, local_time
-from quarterhour.session import LOCAL_ZONE
-
-#: Most sites whose site table is broadcast to the series rows.
-BROADCAST_SITE_LIMIT = 2_000_000
+from quarterhour.session import LOCAL_ZONE, broadcast_if_small
 
 
 def sites(points: DataFrame) -> DataFrame:
@@ -115,10 +112,16 @@ def daily_means(pairs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         F.avg(F.col("production") - F.col("consumption")).alias("balance"))
 
 
-def area_balance_by_slot(clean: DataFrame, points: DataFrame) -> DataFrame:
-    """Sums of consumption and production rates of each area at every instant."""
+def area_balance_by_slot(clean: DataFrame, points: DataFrame,
+                         points_bound: int | None = None) -> DataFrame:
+    """Sums of consumption and production rates of each area at every instant.
+
+    ``points_bound`` is the number of points when known; the point table is then
+    broadcast if it is small enough.
+    """
     p = points.select("point_id", "area_id", (F.col("kind") == "consumption").alias("_c"))
-    rows = clean.where(F.col("value").isNotNull()).join(F.broadcast(p), "point_id")
+    rows = clean.where(F.col("value").isNotNull()).join(broadcast_if_small(p, points_bound),
+                                                        "point_id")
     g = rows.groupBy("area_id", "ts").agg(
         F.coalesce(F.sum(F.when(F.col("_c"), F.col("value"))), F.lit(0.0)).alias("total_consumption"),
         F.coalesce(F.sum(F.when(~F.col("_c"), F.col("value"))), F.lit(0.0)).alias("total_production"),

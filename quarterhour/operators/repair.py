@@ -32,14 +32,17 @@ def usable_readings(parsed: DataFrame, keys: Sequence[str], ts: str = "ts",
     """Last arrival per series and instant, for rows with a usable time.
 
     Rows without a usable time form a group of their own that is dropped after
-    deduplication, so they are filtered before the shuffle.  Returns ``keys,
-    _chunk, ts, value, source_file, line_no, _versions, _mismatch``, partitioned by
-    ``(keys, _chunk)``.  Values may be null: a later empty value beats an earlier
-    reading.
+    deduplication, so they are filtered before the shuffle.  The keep-last
+    aggregate combines copies of an instant map-side, before any shuffle, so a
+    group of copies holding a large share of all rows is reduced where it is read;
+    only the deduplicated rows (at most one per instant) are then repartitioned by
+    ``(keys, _chunk)`` for the window stages.  Returns ``keys, _chunk, ts, value,
+    source_file, line_no, _versions, _mismatch``.  Values may be null: a later
+    empty value beats an earlier reading.
     """
     rows = with_chunk(parsed.where(F.col(ts).isNotNull()), ts, chunk_micros)
-    rows = rows.repartition(*keys, CHUNK)
-    return keep_last_with_audit(rows, keys, value=value, ts=ts, extra_keys=[CHUNK])
+    deduped = keep_last_with_audit(rows, keys, value=value, ts=ts, extra_keys=[CHUNK])
+    return deduped.repartition(*keys, CHUNK)
 
 
 def drop_unusable(deduped: DataFrame, value: str = "value") -> DataFrame:

@@ -22,13 +22,13 @@ from quarterhour.operators.fences import FENCE_MULTIPLIER, iqr_fences
 from quarterhour.operators.grid import QUARTER_HOUR
 from quarterhour.operators.repair import (drop_unusable, fill_slots, flag_and_repair,
                                            gap_ranges, usable_readings)
-from quarterhour.session import LOCAL_ZONE, cut_lineage
+from quarterhour.session import BROADCAST_ROW_LIMIT, LOCAL_ZONE, cut_lineage
 
 CLEAN_SERIES_COLUMNS = ["point_id", "ts", "local_time", "value", "is_outlier", "year", "month",
                         "month_name", "month_year", "month_year_sort", "day", "hour"]
 
 #: Most series whose per-series tables (fences) are broadcast to the readings.
-BROADCAST_SERIES_LIMIT = 2_000_000
+BROADCAST_SERIES_LIMIT = BROADCAST_ROW_LIMIT
 
 
 @dataclass
@@ -97,6 +97,18 @@ class SeriesClean:
         return f.select(*self.keys, "ts", "local_time", "value", "is_outlier",
                         *calendar_fields("local_time"))
 
+    def drop_counts(self) -> DataFrame:
+        """Rows dropped per series after deduplication: a bad time (0 or 1) and missing values."""
+        k = list(self.keys)
+        bad = self.parsed.groupBy(*k).agg(
+            F.max(F.col("ts").isNull().cast("int")).cast("long").alias("dropped_bad_timestamp"))
+        missing = self.deduped.groupBy(*k).agg(
+            F.count_if(F.col("value").isNull()).alias("dropped_missing_value"))
+        out = bad.join(missing, k, "left")
+        dropped = F.coalesce(F.col("dropped_missing_value"), F.lit(0).cast("long"))
+        return out.select(*k, "dropped_bad_timestamp", dropped.alias("dropped_missing_value"),
+                          (F.col("dropped_bad_timestamp") + dropped).alias("rows_dropped_total"))
+
     def audit(self) -> DataFrame:
         """Counters of each stage per series; one row per series with any raw row."""
         k = list(self.keys)

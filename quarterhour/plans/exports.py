@@ -17,7 +17,7 @@ from quarterhour.functions.schemas import schema
 from quarterhour import tables
 from quarterhour.plans import duckdb_sql as S
 from quarterhour.plans import metered, prices
-from quarterhour.session import output_root
+from quarterhour.session import broadcast_if_small, output_root
 
 #: Value column of each kind of series in the dashboard files.
 VALUE_COLUMNS = {"consumption": "consumption_mwh_h", "production": "production_mwh_h"}
@@ -41,8 +41,8 @@ def write_series_csv(series: DataFrame, points: DataFrame, root: str) -> None:
     Range partitioning on ``(point_id, ts)`` spreads a long point over several
     tasks and files while keeping its rows in time order from file to file.
     """
-    kinds = points.select("point_id", "out_column")
-    rows = series.join(F.broadcast(kinds), "point_id")
+    kinds = broadcast_if_small(points.select("point_id", "out_column"), points.count())
+    rows = series.join(kinds, "point_id")
     for kind, column in VALUE_COLUMNS.items():
         out = (rows.where(F.col("out_column") == column)
                .select("point_id", "ts",

@@ -68,9 +68,14 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated rows with a usable time and value."""
-    return clean_run(spark, data_dir).usable.select(
-        "point_id", "ts", "value", "source_file", "line_no")
+    """Deduplicated rows with a usable time and value.
+
+    Writes what was dropped per point (``dropped_bad_timestamp``,
+    ``dropped_missing_value``) to ``<output root>/drop_counts``.
+    """
+    run = clean_run(spark, data_dir)
+    write_table(run.drop_counts(), f"{output_root(spark)}/drop_counts")
+    return run.usable.select("point_id", "ts", "value", "source_file", "line_no")
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:

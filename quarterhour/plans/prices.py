@@ -69,6 +69,34 @@ def clean_prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/monthly_price")
 
 
+def price_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of each area's price cleaning, from raw lines to monthly means.
+
+    ``raw_rows`` lines in, ``unparseable_hours`` of them without a usable hour,
+    ``duplicate_hours_removed`` by keep-last (lines without a usable hour form one
+    group), ``hours_kept`` usable hours after it, ``null_prices`` among them,
+    ``months`` averaged and ``spill_over_hours_excluded`` in excluded months.
+    """
+    parsed = parsed_prices(spark, data_dir)
+    raw = parsed.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("ts").isNull()).alias("unparseable_hours"))
+    latest = keep_last(parsed, KEYS, carry=("price",))
+    lt = local_time("ts")
+    month = F.year(lt) * 100 + F.month(lt)
+    excluded = F.coalesce(month.isin([y * 100 + m for (y, m) in SPILL_OVER_MONTHS]), F.lit(False))
+    kept = latest.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("_dedup"),
+        F.count_if(F.col("ts").isNotNull()).alias("hours_kept"),
+        F.count_if(F.col("ts").isNotNull() & F.col("price").isNull()).alias("null_prices"),
+        F.count_distinct(F.when(F.col("ts").isNotNull() & ~excluded, month)).alias("months"),
+        F.count_if(F.col("ts").isNotNull() & excluded).alias("spill_over_hours_excluded"))
+    out = raw.join(kept, list(KEYS), "left")
+    return out.select(*KEYS, "raw_rows", "unparseable_hours",
+                      (F.col("raw_rows") - F.col("_dedup")).alias("duplicate_hours_removed"),
+                      "hours_kept", "null_prices", "months", "spill_over_hours_excluded")
+
+
 def dedupe_prices_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last arrival per area and hour; unusable hours form one group per area."""
     out = keep_last(parsed_prices(spark, data_dir), KEYS, carry=("price",))
@@ -151,6 +179,19 @@ SELECT area_id, source_file, line_no, ts, price,
 FROM (SELECT area_id, source_file, line_no, {S.instant('hour')} AS ts,
              {S.decimal('price')} AS price, price AS txt FROM spot_prices)"""
 
+PRICE_CLEANING_AUDIT_SQL = S.with_ctes(S.PRICE_CHAIN[:2], f"""
+SELECT r.area_id, r.raw_rows, r.unparseable_hours, r.raw_rows - k.dedup AS duplicate_hours_removed,
+       k.hours_kept, k.null_prices, k.months, k.spill_over_hours_excluded
+FROM (SELECT area_id, count(*) AS raw_rows, count(*) FILTER (WHERE ts IS NULL) AS unparseable_hours
+      FROM parsed_prices GROUP BY area_id) r
+LEFT JOIN (
+  SELECT area_id, count(*) AS dedup, count(ts) AS hours_kept,
+         count(*) FILTER (WHERE ts IS NOT NULL AND price IS NULL) AS null_prices,
+         count(DISTINCT CASE WHEN ts IS NOT NULL AND m <> 202608 THEN m END) AS months,
+         count(*) FILTER (WHERE ts IS NOT NULL AND m = 202608) AS spill_over_hours_excluded
+  FROM (SELECT *, year({S.local('ts')}) * 100 + month({S.local('ts')}) AS m FROM prices_deduped)
+  GROUP BY area_id) k USING (area_id)""")
+
 PROFILE_PRICE_SQL = S.with_ctes([S.PARSED_PRICES.replace(
     "AS price\n", "AS price, spot_prices.price AS txt\n")], f"""
 SELECT area_id, count(*) AS row_count, count(*) FILTER (WHERE ts IS NULL) AS null_hour,

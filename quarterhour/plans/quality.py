@@ -9,7 +9,9 @@ from quarterhour import tables
 from quarterhour.operators.gaps import file_gap_report, file_missing_slots, late_lines
 from quarterhour.operators.profile import approx_profile, profile
 from quarterhour.plans import duckdb_sql as S
-from quarterhour.sources.raw import parse_readings
+from quarterhour.session import output_root
+from quarterhour.sources.raw import parse_readings, typed_prices, typed_readings
+from quarterhour.sources.sinks import write_table
 
 SERIES_PROFILE_NAMES = {
     "null_time": "null_start_time", "null_value": "null_value",
@@ -61,8 +63,22 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_lines(_parsed(spark, data_dir))
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of each point's raw readings beside the totals of its per-file gap check."""
+def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading and price lines per extract file and validation status.
+
+    ``kind`` is ``reading`` or ``price``; ``status`` is that of typed ingestion
+    (``ok``, ``bad_time``, ``missing_value`` or ``bad_value``).
+    """
+    readings = typed_readings(tables.meter_readings(spark, data_dir)).select(
+        F.lit("reading").alias("kind"), "source_file", "status")
+    price_lines = typed_prices(tables.spot_prices(spark, data_dir)).select(
+        F.lit("price").alias("kind"), "source_file", "status")
+    return readings.unionByName(price_lines).groupBy("kind", "source_file", "status").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each point's raw readings beside the totals of its per-file gap check (lazy)."""
     parsed = _parsed(spark, data_dir)
     prof = profile(parsed, ["point_id"], "value", "_value_text", SERIES_PROFILE_NAMES)
     gaps = file_gap_report(parsed).groupBy("point_id").agg(
@@ -72,6 +88,36 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.join(gaps, "point_id", "left")
 
 
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the raw data without changing it; returns the per-point report.
+
+    Writes the per-point report, the per-file gap report and the per-area price
+    profile below ``<output root>/quality``; the input tables are only read.
+    """
+    from quarterhour.plans.prices import profile_price
+
+    root = f"{output_root(spark)}/quality"
+    write_table(file_gap_report(_parsed(spark, data_dir)), f"{root}/file_gap_report")
+    write_table(profile_price(spark, data_dir), f"{root}/price_profile")
+    write_table(quality_report(spark, data_dir), f"{root}/quality_report")
+    return spark.read.parquet(f"{root}/quality_report")
+
+
+INGEST_STATUS_COUNTS_SQL = f"""
+SELECT kind, source_file, status, count(*) AS lines FROM (
+  SELECT 'reading' AS kind, source_file,
+         CASE WHEN ts IS NULL THEN 'bad_time' WHEN txt IS NULL OR trim(txt) = '' THEN 'missing_value'
+              WHEN v IS NULL THEN 'bad_value' ELSE 'ok' END AS status
+  FROM (SELECT source_file, {S.instant('start_time')} AS ts, {S.decimal('value')} AS v, value AS txt
+        FROM meter_readings)
+  UNION ALL
+  SELECT 'price' AS kind, source_file,
+         CASE WHEN ts IS NULL THEN 'bad_time' WHEN txt IS NULL OR trim(txt) = '' THEN 'missing_value'
+              WHEN v IS NULL THEN 'bad_value' ELSE 'ok' END AS status
+  FROM (SELECT source_file, {S.instant('hour')} AS ts, {S.decimal('price')} AS v, price AS txt
+        FROM spot_prices))
+GROUP BY ALL"""
+
 _PROFILE_BODY = f"""
 SELECT point_id, count(*) AS row_count, count(*) FILTER (WHERE ts IS NULL) AS null_start_time,
        count(*) FILTER (WHERE value IS NULL) AS null_value,

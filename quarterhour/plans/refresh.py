@@ -72,7 +72,7 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     vdir = f"{root}/versions/{version}"
 
-    write_table(quality.raw_quality_report(spark, data_dir), f"{vdir}/quality_report")
+    write_table(quality.quality_report(spark, data_dir), f"{vdir}/quality_report")
     write_table(prices.profile_price(spark, data_dir), f"{vdir}/price_profile")
     run = metered.clean_run(spark, data_dir)
     write_table(run.series().sortWithinPartitions("point_id", "ts"), f"{vdir}/clean_series")

@@ -193,8 +193,8 @@ def monthly_ss_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_balance_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total consumption and production rate of each area at every instant."""
-    points, _ = _points(spark, data_dir)
-    return M.area_balance_by_slot(clean_run(spark, data_dir).filled, points)
+    points, n = _points(spark, data_dir)
+    return M.area_balance_by_slot(clean_run(spark, data_dir).filled, points, n)
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:

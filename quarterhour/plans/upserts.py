@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quarterhour.functions.calendar import local_time
 from quarterhour.plans.clean import SeriesClean, monthly_mean_price
 from quarterhour.plans.prices import SPILL_OVER_MONTHS
-from quarterhour.session import configure
+from quarterhour.session import broadcast_if_small, configure
 from quarterhour.sources.raw import parse_prices, parse_readings
 
 #: Buckets of points in the reading store; a refresh rewrites the buckets it touches.
@@ -72,7 +72,7 @@ class _Store:
         names = [r[0] for r in files.collect()]
         if not names:
             return None
-        lines = batch.join(F.broadcast(files), "source_file", "left_semi")
+        lines = batch.join(broadcast_if_small(files, len(names)), "source_file", "left_semi")
         return lines, batch_id(names)
 
     def _record(self, lines: DataFrame, bid: str) -> None:
@@ -104,6 +104,7 @@ class CleanSeriesStore(_Store):
          .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/raw/batch_id={bid}"))
         raw = self.spark.read.parquet(f"{self.root}/raw")
         touched = self.spark.read.parquet(f"{self.root}/raw/batch_id={bid}").select(BUCKET).distinct()
+        # At most ``buckets`` rows.
         received = raw.join(F.broadcast(touched), BUCKET, "left_semi")
         run = SeriesClean(parse_readings(received.drop("batch_id", BUCKET)))
         series = run.series().withColumn(BUCKET, self._bucket())
@@ -147,6 +148,7 @@ class MonthlyPriceStore(_Store):
         raw = self.spark.read.parquet(f"{self.root}/raw").where(F.col(MONTH_KEY) > 0)
         touched = (self.spark.read.parquet(f"{self.root}/raw/batch_id={bid}")
                    .where(F.col(MONTH_KEY) > 0).select(MONTH_KEY).distinct())
+        # At most one row per calendar month of the data.
         received = raw.join(F.broadcast(touched), MONTH_KEY, "left_semi")
         monthly = monthly_mean_price(received.drop("batch_id", MONTH_KEY), ("area_id",),
                                      self.exclude_months)

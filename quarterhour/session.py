@@ -6,17 +6,30 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Time zone of the local calendar used for months, days and hours.
 LOCAL_ZONE = "Europe/Helsinki"
 
+#: Most rows of a table that a job broadcasts to every task; larger tables are shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is at most ``limit``.
+
+    ``rows`` is a proven bound, such as the count of a small dimension table; with
+    no bound the join is left to the planner.
+    """
+    return F.broadcast(df) if rows is not None and rows <= limit else df
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job assumes.
 
-    Timestamps are UTC instants; local calendar fields are derived explicitly with
-    ``convert_timezone``, so the session zone must be UTC for ``timestamp_ntz``
-    casts and ``date_format`` to mean what the code says.
+    Timestamps are UTC instants; local wall time is an instant shifted by the
+    zone's offset and read as ``timestamp_ntz`` in the session zone, so the session
+    zone must be UTC for local times and ``date_format`` to mean what the code says.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -24,27 +37,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or write outputs "
-            "need a shared folder")
-    return root.rstrip("/")
-
-
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``quarterhour.output.dir`` or a folder below the checkpoint dir."""
+    """Folder for job outputs.
+
+    ``quarterhour.output.dir`` when set, else a folder below the shared checkpoint
+    folder, else one below the session's warehouse folder (where managed tables live).
+    """
     root = spark.conf.get("quarterhour.output.dir", None)
-    return (root or f"{checkpoint_root(spark)}/quarterhour-outputs").rstrip("/")
+    if root:
+        return root.rstrip("/")
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/quarterhour-outputs"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique folder below the output folder."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

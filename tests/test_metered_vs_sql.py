@@ -21,6 +21,7 @@ CASES = [
     ("revised_slots", metered.REVISED_SLOTS_SQL, ["point_id", "ts"]),
     ("cleaning_audit", metered.CLEANING_AUDIT_SQL, ["point_id"]),
     ("clean_metered_series", metered.CLEAN_METERED_SERIES_SQL, ["point_id", "ts"]),
+    ("ingest_raw_readings", metered.INGEST_RAW_READINGS_SQL, ["source_file", "line_no"]),
 ]
 
 

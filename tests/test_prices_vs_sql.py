@@ -19,6 +19,8 @@ CASES = [
     ("month_over_month_price", prices.MONTH_OVER_MONTH_PRICE_SQL, ["area_id", "year", "month"]),
     ("extreme_months_price", prices.EXTREME_MONTHS_PRICE_SQL, ["area_id", "period", "extreme"]),
     ("compare_years_price", prices.COMPARE_YEARS_PRICE_SQL, ["area_id", "month"]),
+    ("price_cleaning_audit", prices.PRICE_CLEANING_AUDIT_SQL, ["area_id"]),
+    ("ingest_raw_prices", prices.INGEST_RAW_PRICES_SQL, ["source_file", "line_no"]),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     ("missing_slots", quality.MISSING_SLOTS_SQL, ["source_file", "ts"]),
     ("late_rows_report", quality.LATE_ROWS_REPORT_SQL, ["source_file"]),
     ("raw_quality_report", quality.RAW_QUALITY_REPORT_SQL, ["point_id"]),
+    ("ingest_status_counts", quality.INGEST_STATUS_COUNTS_SQL, ["kind", "source_file", "status"]),
 ]
 
 
