@@ -9,7 +9,7 @@ from quarterhour import tables
 from quarterhour.operators.gaps import file_gap_report, file_missing_slots, late_lines
 from quarterhour.operators.profile import approx_profile, profile
 from quarterhour.plans import duckdb_sql as S
-from quarterhour.session import output_root
+from quarterhour.session import cut_lineage, output_root
 from quarterhour.sources.raw import parse_readings, typed_prices, typed_readings
 from quarterhour.sources.sinks import write_table
 
@@ -77,9 +77,12 @@ def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of each point's raw readings beside the totals of its per-file gap check (lazy)."""
-    parsed = _parsed(spark, data_dir)
+def quality_report(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Profile of each point's raw readings beside the totals of its per-file gap check (lazy).
+
+    ``parsed`` is the parsed raw lines (with their value text) when already at hand.
+    """
+    parsed = parsed if parsed is not None else _parsed(spark, data_dir)
     prof = profile(parsed, ["point_id"], "value", "_value_text", SERIES_PROFILE_NAMES)
     gaps = file_gap_report(parsed).groupBy("point_id").agg(
         F.count(F.lit(1)).alias("files"),
@@ -97,9 +100,10 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarterhour.plans.prices import profile_price
 
     root = f"{output_root(spark)}/quality"
-    write_table(file_gap_report(_parsed(spark, data_dir)), f"{root}/file_gap_report")
+    parsed = cut_lineage(_parsed(spark, data_dir))
+    write_table(file_gap_report(parsed), f"{root}/file_gap_report")
     write_table(profile_price(spark, data_dir), f"{root}/price_profile")
-    write_table(quality_report(spark, data_dir), f"{root}/quality_report")
+    write_table(quality_report(spark, data_dir, parsed), f"{root}/quality_report")
     return spark.read.parquet(f"{root}/quality_report")
 
 

@@ -13,8 +13,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, by: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """``df`` spread over the cluster when its scan yields fewer splits than task slots.
+
+    A table held in one or two large files is read by one or two tasks, and all
+    parsing before the first shuffle would run there.  Such a scan is hashed on
+    the line's identity ``by`` over the default parallelism first (unlike a
+    round-robin split, this needs no sort to be repeatable after a failure); a scan
+    of many files already has enough splits and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *by)
+    return df
+
+
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "meter_readings")
+    """Raw reading lines, spread over the cluster if the scan has too few splits."""
+    return spread(read_table(spark, data_dir, "meter_readings"))
 
 
 def metering_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +38,8 @@ def metering_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "spot_prices")
+    """Raw price lines, spread over the cluster if the scan has too few splits."""
+    return spread(read_table(spark, data_dir, "spot_prices"))
 
 
 def price_areas(spark: SparkSession, data_dir: str) -> DataFrame:
