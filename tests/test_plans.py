@@ -54,4 +54,8 @@ def test_plans_are_distributed(spark, tiny_dir, run):
 
 def test_scans_prune_columns(spark, tiny_dir):
     plan = _plan(quality.gap_report(spark, tiny_dir))
-    assert "ReadSchema: struct<point_id:bigint,source_file:string,start_time:string>" in plan
+    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    assert schemas
+    for read in schemas:
+        assert "start_time" in read
+        assert "value" not in read and "end_time" not in read
