@@ -74,17 +74,24 @@ def flag_and_repair(rows: DataFrame, fences: DataFrame, keys: Sequence[str],
             .drop("_prev", "_next", "lower_fence", "upper_fence"))
 
 
-def _on_grid_with_successor(repaired: DataFrame, keys: Sequence[str], value: str,
-                            step_us: int) -> DataFrame:
+def _on_grid(repaired: DataFrame, step_us: int) -> DataFrame:
+    """Rows on the grid anchored at each series' first instant, with slot indexes.
+
+    Adds ``_first_us``, ``_k`` (the row's slot) and ``_kn`` (the last slot).
+    """
     first = F.unix_micros(F.col("_first_ts"))
     offset = F.unix_micros(F.col("ts")) - first
-    on = (repaired.withColumn("_first_us", first)
-          .where(offset % F.lit(step_us) == 0)
-          .withColumn("_k", (offset / F.lit(step_us)).cast("long"))
-          .withColumn("_kn", F.floor((F.unix_micros(F.col("_last_ts")) - first) / F.lit(step_us))
-                      .cast("long")))
-    return nearest_anchors(on, keys, "ts", F.struct(F.col(value).alias("x")),
-                           position="_k", strict=True)
+    return (repaired.withColumn("_first_us", first)
+            .where(offset % F.lit(step_us) == 0)
+            .withColumn("_k", (offset / F.lit(step_us)).cast("long"))
+            .withColumn("_kn", F.floor((F.unix_micros(F.col("_last_ts")) - first) / F.lit(step_us))
+                        .cast("long")))
+
+
+def _on_grid_with_successor(repaired: DataFrame, keys: Sequence[str], value: str,
+                            step_us: int) -> DataFrame:
+    return nearest_anchors(_on_grid(repaired, step_us), keys, "ts",
+                           F.struct(F.col(value).alias("x")), position="_k", strict=True)
 
 
 def gap_ranges(repaired: DataFrame, keys: Sequence[str], value: str = "value",
@@ -115,9 +122,8 @@ def fill_slots(repaired: DataFrame, keys: Sequence[str], value: str = "value",
     from the on-grid rows around it, or the last value after the last row.  Returns
     ``keys, ts, value, is_outlier``.
     """
-    on = _on_grid_with_successor(repaired, keys, value, step_us)
-    kept = on.select(*keys, "ts", F.col(value), "is_outlier")
-    gaps = _gaps_after(on, keys, value)
+    kept = _on_grid(repaired, step_us).select(*keys, "ts", F.col(value), "is_outlier")
+    gaps = _gaps_after(_on_grid_with_successor(repaired, keys, value, step_us), keys, value)
     slots = explode_slots(gaps, keys, "_first_us", "_gs", "_ge", step_us, chunk_micros)
     prev = F.struct(F.col("_k0").alias("p"), F.col("_v0").alias("v"))
     nxt = F.when(F.col("_k1").isNotNull(), F.struct(F.col("_k1").alias("p"), F.col("_v1").alias("v")))
