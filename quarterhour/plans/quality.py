@@ -19,10 +19,12 @@ SERIES_PROFILE_NAMES = {
     "max": "value_max", "mean": "value_mean", "std": "value_std"}
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed raw reading lines with their time and value text kept."""
     return parse_readings(tables.meter_readings(spark, data_dir), keep_text=True)
 
 
+
 class StrictTimeError(ValueError):
     """Raised in strict mode when an extract holds a time that does not parse."""
 
@@ -36,18 +38,18 @@ def fail_on_bad_times(parsed: DataFrame, text: str = "_time_text") -> None:
 
 def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-row profile of every metered point."""
-    return profile(_parsed(spark, data_dir), ["point_id"], "value", "_value_text",
+    return profile(parsed_with_text(spark, data_dir), ["point_id"], "value", "_value_text",
                    SERIES_PROFILE_NAMES)
 
 
 def approx_profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-row profile with an approximate distinct count of instants."""
-    return approx_profile(_parsed(spark, data_dir), ["point_id"])
+    return approx_profile(parsed_with_text(spark, data_dir), ["point_id"])
 
 
 def gap_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rows, expected 15-minute slots and missing slots of each extract file."""
-    parsed = _parsed(spark, data_dir)
+    parsed = parsed_with_text(spark, data_dir)
     if strict:
         fail_on_bad_times(parsed)
     return file_gap_report(parsed)
@@ -55,12 +57,12 @@ def gap_report(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute slots each extract file leaves empty within its own range."""
-    return file_missing_slots(_parsed(spark, data_dir))
+    return file_missing_slots(parsed_with_text(spark, data_dir))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, lines that arrive after a line with a later time, and how late."""
-    return late_lines(_parsed(spark, data_dir))
+    return late_lines(parsed_with_text(spark, data_dir))
 
 
 def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def quality_report(spark: SparkSession, data_dir: str, parsed: DataFrame | None
 
     ``parsed`` is the parsed raw lines (with their value text) when already at hand.
     """
-    parsed = parsed if parsed is not None else _parsed(spark, data_dir)
+    parsed = parsed if parsed is not None else parsed_with_text(spark, data_dir)
     prof = profile(parsed, ["point_id"], "value", "_value_text", SERIES_PROFILE_NAMES)
     gaps = file_gap_report(parsed).groupBy("point_id").agg(
         F.count(F.lit(1)).alias("files"),
@@ -100,7 +102,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarterhour.plans.prices import profile_price
 
     root = f"{output_root(spark)}/quality"
-    parsed = cut_lineage(_parsed(spark, data_dir))
+    parsed = cut_lineage(parsed_with_text(spark, data_dir))
     write_table(file_gap_report(parsed), f"{root}/file_gap_report")
     write_table(profile_price(spark, data_dir), f"{root}/price_profile")
     write_table(quality_report(spark, data_dir, parsed), f"{root}/quality_report")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from quarterhour.functions.schemas import schema
 from quarterhour import tables
 from quarterhour.plans import metered, prices, quality
-from quarterhour.session import configure, output_root
+from quarterhour.session import configure, cut_lineage, output_root
 from quarterhour.sources.sinks import write_table
 
 #: The outputs of a refresh, in the order they are written: profiles before cleaning.
@@ -72,7 +72,8 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     vdir = f"{root}/versions/{version}"
 
-    write_table(quality.quality_report(spark, data_dir), f"{vdir}/quality_report")
+    parsed = cut_lineage(quality.parsed_with_text(spark, data_dir))
+    write_table(quality.quality_report(spark, data_dir, parsed), f"{vdir}/quality_report")
     write_table(prices.profile_price(spark, data_dir), f"{vdir}/price_profile")
     run = metered.clean_run(spark, data_dir)
     write_table(run.series().sortWithinPartitions("point_id", "ts"), f"{vdir}/clean_series")
