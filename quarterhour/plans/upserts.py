@@ -108,6 +108,9 @@ class CleanSeriesStore(_Store):
         received = raw.join(F.broadcast(touched), BUCKET, "left_semi")
         run = SeriesClean(parse_readings(received.drop("batch_id", BUCKET)))
         series = run.series().withColumn(BUCKET, self._bucket())
+        # One placeholder row per touched bucket (null point) makes dynamic overwrite
+        # rewrite the bucket even when none of its points has rows left.
+        series = series.unionByName(touched, allowMissingColumns=True)
         # Range partitioning splits a hot point over several tasks and keeps each
         # task's rows to few buckets, so files stay few and time-ordered.
         self._overwrite_partitions(series.repartitionByRange(BUCKET, "point_id", "ts")
@@ -118,7 +121,8 @@ class CleanSeriesStore(_Store):
 
     def table(self) -> DataFrame:
         """The stored clean series."""
-        return self.spark.read.parquet(f"{self.root}/clean").drop(BUCKET)
+        return (self.spark.read.parquet(f"{self.root}/clean")
+                .where(F.col("point_id").isNotNull()).drop(BUCKET))
 
 
 class MonthlyPriceStore(_Store):
