@@ -60,3 +60,26 @@ def test_monthly_price_store_any_order_and_idempotent(spark, tiny_dir):
     expected = prices.monthly_prices(spark, tiny_dir)
     n = assert_same_rows(store.table(), _Frame(expected), ["area_id", "year", "month"])
     assert n > 0
+
+
+def test_point_emptied_by_a_later_file_disappears(spark):
+    from quarterhour.sources.raw import RAW_READINGS_SCHEMA
+    # Made-up lines: a later re-pull revises both readings of point 5 to empty.
+    first = spark.createDataFrame([
+        (5, "x_2024.csv", 2, "2024-01-01T00:00:00Z", None, "1.0"),
+        (5, "x_2024.csv", 3, "2024-01-01T00:15:00Z", None, "2.0"),
+        (6, "y_2024.csv", 2, "2024-01-01T00:00:00Z", None, "3.0")], RAW_READINGS_SCHEMA)
+    later = spark.createDataFrame([
+        (5, "x_2024_r2.csv", 2, "2024-01-01T00:00:00Z", None, ""),
+        (5, "x_2024_r2.csv", 3, "2024-01-01T00:15:00Z", None, " ")], RAW_READINGS_SCHEMA)
+    store = CleanSeriesStore(spark, tempfile.mkdtemp(prefix="quarterhour-store-"), buckets=1)
+    store.apply(first)
+    assert sorted(r.point_id for r in store.table().collect()) == [5, 5, 6]
+    store.apply(later)
+    assert [(r.point_id, r.value) for r in store.table().collect()] == [(6, 3.0)]
+    # A bucket left with no rows at all is rewritten too.
+    alone = CleanSeriesStore(spark, tempfile.mkdtemp(prefix="quarterhour-store-"), buckets=1)
+    alone.apply(first.where("point_id = 5"))
+    assert alone.table().count() == 2
+    alone.apply(later)
+    assert alone.table().count() == 0
