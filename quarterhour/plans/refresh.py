@@ -14,7 +14,6 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarterhour.functions.schemas import schema
 from quarterhour import tables
