@@ -25,8 +25,9 @@ from pyspark.sql.types import DoubleType
 from quarterhour.llm.tokens import Words, configure_batches, mix, pieces
 from quarterhour.tables import read_table
 
-#: Slots of the unigram table and of the bigram table; a power of two.
-SLOTS = 1 << 20
+#: Slots of the word table and of the pair table; a power of two.  Pairs that share a slot count
+#: together, but never for more than their words do.
+SLOTS = 1 << 21
 
 #: Share of the pair estimate in a word's probability, and of the whole collection in the word estimate.
 PAIR_WEIGHT = 0.5
@@ -106,9 +107,9 @@ class ModelPair:
         losses = []
         for tables, total, seen in zip(self.tables, self.totals, learned):
             words = np.maximum(tables[0, word] - own_words * seen[text], 0)
-            pairs = np.where(first, 0, np.maximum(tables[1, pair] - own_pairs * seen[text], 0))
-            single = (1 - SHARED_WEIGHT) * words / max(total, 1.0) + SHARED_WEIGHT * everywhere
             context = np.where(first, 0, np.roll(words, 1))
+            pairs = np.minimum(np.maximum(tables[1, pair] - own_pairs * seen[text], 0), np.minimum(context, words))
+            single = (1 - SHARED_WEIGHT) * words / max(total, 1.0) + SHARED_WEIGHT * everywhere
             losses.append(-np.log2(PAIR_WEIGHT * pairs / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * single))
         count = np.bincount(text, minlength=len(texts))
         return np.bincount(text, losses[1] - losses[0], minlength=len(texts)) / np.maximum(count, 1)
