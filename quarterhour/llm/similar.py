@@ -100,11 +100,11 @@ def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (a, b).
 
     Each round points the larger neighbours of every node at its smallest one, then the
-    smaller ones too; it needs minima and joins only, so no node's neighbours are gathered.
+    smaller ones too, until every node has one neighbour, its root.  It needs minima and joins
+    only, so no node's neighbours are gathered.
     """
     pairs = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -114,20 +114,21 @@ def connected(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "u").where(F.col("v") != F.col("m")).select(
             F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = cut_lineage(small.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
-        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        branching = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        chained = pairs.join(pairs.select(F.col("u").alias("v")), "v", "left_semi")
+        if branching.isEmpty() and chained.isEmpty():
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
                 pairs.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        before = now
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges between the ids of those ``pairs`` (x, y) of sets that are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (x, y) of sets with their ids (a, b), the number of ``shared`` shingles and whether they are linked."""
     x, y = (sets.select(F.col("set").alias(s), F.col("id").alias(e), F.col("shingles").alias(f"_{s}"))
             for s, e in (("x", "a"), ("y", "b")))
     shared = F.size(F.array_intersect("_x", "_y"))
-    return (pairs.join(x, "x").join(y, "y")
-            .where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared)).select("a", "b"))
+    return (pairs.join(x, "x").join(y, "y").withColumn("shared", shared)
+            .withColumn("linked", 100 * F.col("shared") >= percent * (F.size("_x") + F.size("_y") - F.col("shared")))
+            .drop("_x", "_y"))
 
 
 def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,23 +149,33 @@ def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return live.join(crowded, "group")
 
 
-def _central_pairs(groups: DataFrame) -> DataFrame:
-    """Each set with the most central set of each of its groups: the one that meets most others."""
+def _with_centres(groups: DataFrame) -> DataFrame:
+    """``groups`` with the most central set of each group: the one that meets most others over all groups."""
     met = groups.groupBy("set").agg(F.sum("members").alias("met"))
     rank = F.struct("met", (-F.col("id")).alias("id"), "set")
-    centres = groups.join(met, "set").groupBy("group").agg(F.max(rank).alias("centre"))
-    return (groups.join(centres, "group").select(F.col("set").alias("x"), F.col("centre.set").alias("y"))
-            .where(F.col("x") != F.col("y")).distinct())
+    centres = groups.join(met, "set").groupBy("group").agg(F.max(rank)["set"].alias("centre"))
+    return groups.join(centres, "group")
 
 
-def _rest_pairs(groups: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one group in different components whose bounds allow a link."""
-    placed = groups.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "group", "set", "size", "held", F.coalesce("root", "id").alias("root"))
+def _rest_pairs(groups: DataFrame, compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one group in different components whose bounds allow a link.
+
+    Groups with the same centre count as one here, so a pair is not met again in each of them.
+    Two sets share at most what the one with less of it has in common with the centre, and
+    of the rest at most what the one with less of it has in common with any set.
+    """
+    overlap = compared.select(F.col("x").alias("set"), F.col("y").alias("centre"), "shared")
+    placed = (groups.select("set", "centre", "id", "size", "held").distinct()
+              .join(overlap, ["set", "centre"], "left")
+              .join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .select(F.col("centre").alias("group"), "set", "size", "held",
+                      F.coalesce("shared", "size").alias("central"),
+                      F.coalesce("root", "id").alias("root"))
+              .withColumn("other", F.col("held") - F.least("central", "held")))
     mixed = placed.groupBy("group").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
     placed = placed.join(mixed.where(F.col("lo") != F.col("hi")).select("group"), "group")
     a, b = placed.alias("a"), placed.alias("b")
-    most = F.least("a.held", "b.held")
+    most = F.least("a.central", "b.central") + F.least("a.other", "b.other")
     return (a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.set") < F.col("b.set"))
                    & (F.col("a.root") != F.col("b.root"))
                    & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
@@ -192,10 +203,13 @@ def find_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = cut_lineage(chosen.select("set", "id", _sets(shingle)("text").alias("shingles"), _sketches(shingle)(
         "text")["set"].alias("_own")).where(F.col("set") == F.col("_own")).drop("_own").dropDuplicates(["set"]))
 
-    groups = cut_lineage(_open_groups(members.select("group", "set"), sets, percent))
-    links = cut_lineage(_linked(_central_pairs(groups), sets, percent))
+    groups = cut_lineage(_with_centres(_open_groups(members.select("group", "set"), sets, percent)))
+    central = groups.select(F.col("set").alias("x"), F.col("centre").alias("y")).where("x != y").distinct()
+    compared = cut_lineage(_overlaps(central, sets, percent))
+    links = compared.where("linked").select("a", "b")
     roots = connected(links)
-    more = cut_lineage(_linked(_rest_pairs(groups, roots, percent), sets, percent))
+    rest = _overlaps(_rest_pairs(groups, compared, roots, percent), sets, percent)
+    more = cut_lineage(rest.where("linked").select("a", "b"))
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
     first = classes.select("set", F.col("id").alias("_first"))
