@@ -53,10 +53,13 @@ def is_on_quarter_hour(ts) -> Column:
 
 
 def text_kind(text) -> Column:
-    """Classify one raw text: 2 integer numeral, 1 missing or point decimal, 0 other."""
+    """Classify one raw text: 2 integer numeral, 1 missing or point decimal, 0 other.
+
+    Spaces around a numeral do not matter, but a text of spaces alone is not a missing marker.
+    """
     t = F.trim(_col(text))
     return (F.when(t.rlike(INTEGER_NUMERAL), F.lit(2))
-            .when(_col(text).isNull() | t.isin(*MISSING_MARKERS) | t.rlike(POINT_DECIMAL), F.lit(1))
+            .when(_col(text).isNull() | _col(text).isin(*MISSING_MARKERS) | t.rlike(POINT_DECIMAL), F.lit(1))
             .otherwise(F.lit(0)))
 
 

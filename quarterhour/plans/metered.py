@@ -31,10 +31,13 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(tables.meter_readings(spark, data_dir))
 
 
-def clean_run(spark: SparkSession, data_dir: str) -> SeriesClean:
-    """The stages of cleaning every metered point of ``data_dir``."""
+def clean_run(spark: SparkSession, data_dir: str, materialize: bool = True) -> SeriesClean:
+    """The stages of cleaning every metered point of ``data_dir``.
+
+    Jobs that read one stage only need not ``materialize`` it.
+    """
     return SeriesClean(parsed_readings(spark, data_dir), KEYS,
-                       series_bound=series_bound(spark, data_dir), materialize=True)
+                       series_bound=series_bound(spark, data_dir), materialize=materialize)
 
 
 def clean_metered_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +83,12 @@ def drop_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and fences per point."""
-    return clean_run(spark, data_dir).fences
+    return clean_run(spark, data_dir, materialize=False).fences
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences from approximate quartiles, for series too long for exact percentiles."""
-    return approx_fences(clean_run(spark, data_dir).usable, KEYS)
+    return approx_fences(clean_run(spark, data_dir, materialize=False).usable, KEYS)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 15-minute slot of each point from its first to its last usable reading."""
-    return series_grid(clean_run(spark, data_dir).usable, KEYS).select("point_id", "ts")
+    return series_grid(clean_run(spark, data_dir, materialize=False).usable, KEYS).select("point_id", "ts")
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

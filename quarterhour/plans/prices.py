@@ -199,7 +199,7 @@ SELECT area_id, count(*) AS row_count, count(*) FILTER (WHERE ts IS NULL) AS nul
        count(*) - count(DISTINCT ts) - CASE WHEN count(*) FILTER (WHERE ts IS NULL) > 0 THEN 1 ELSE 0 END
          AS duplicate_hour,
        CASE WHEN bool_and(coalesce(regexp_full_match(trim(txt), '[+-]?[0-9]+'), false)) THEN 'int64'
-            WHEN bool_and(txt IS NULL OR trim(txt) IN ('', 'NaN', 'n/a')
+            WHEN bool_and(txt IS NULL OR txt IN ('', 'NaN', 'n/a')
                           OR regexp_full_match(trim(txt), '{S.POINT_DECIMAL_RE}'))
               THEN 'float64' ELSE 'object' END AS price_dtype,
        {S.round2('min(price)')} AS price_min, {S.round2('max(price)')} AS price_max,

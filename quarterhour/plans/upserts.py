@@ -75,6 +75,19 @@ class _Store:
         lines = batch.join(broadcast_if_small(files, len(names)), "source_file", "left_semi")
         return lines, batch_id(names)
 
+    def _received(self, bid: str, partition: str, lines: DataFrame) -> DataFrame:
+        """All raw lines of the partitions that ``lines`` touch, from applied batches and batch ``bid``.
+
+        Lines of a batch that was stopped half way are left out until it is applied again.
+        The touched partitions (point buckets or months) and the batches are short lists,
+        so they prune the folders that are read.
+        """
+        applied = self.applied_files()
+        batches = [] if applied is None else [r[0] for r in applied.select("batch_id").distinct().collect()]
+        touched = [r[0] for r in lines.select(partition).distinct().collect()]
+        return self.spark.read.parquet(f"{self.root}/raw").where(
+            F.col("batch_id").isin([*batches, bid]) & F.col(partition).isin(touched))
+
     def _record(self, lines: DataFrame, bid: str) -> None:
         (lines.select("source_file").distinct().withColumn("batch_id", F.lit(bid))
          .write.mode("overwrite").parquet(f"{self.root}/applied/batch_id={bid}"))
@@ -102,10 +115,8 @@ class CleanSeriesStore(_Store):
         lines, bid = new
         (lines.withColumn(BUCKET, self._bucket())
          .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/raw/batch_id={bid}"))
-        raw = self.spark.read.parquet(f"{self.root}/raw")
         touched = self.spark.read.parquet(f"{self.root}/raw/batch_id={bid}").select(BUCKET).distinct()
-        # At most ``buckets`` rows.
-        received = raw.join(F.broadcast(touched), BUCKET, "left_semi")
+        received = self._received(bid, BUCKET, touched)
         run = SeriesClean(parse_readings(received.drop("batch_id", BUCKET)))
         series = run.series().withColumn(BUCKET, self._bucket())
         # One placeholder row per touched bucket (null point) makes dynamic overwrite
@@ -149,11 +160,8 @@ class MonthlyPriceStore(_Store):
             F.coalesce(F.year(lt) * 100 + F.month(lt), F.lit(0)).alias(MONTH_KEY))
         keyed.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
             f"{self.root}/raw/batch_id={bid}")
-        raw = self.spark.read.parquet(f"{self.root}/raw").where(F.col(MONTH_KEY) > 0)
-        touched = (self.spark.read.parquet(f"{self.root}/raw/batch_id={bid}")
-                   .where(F.col(MONTH_KEY) > 0).select(MONTH_KEY).distinct())
-        # At most one row per calendar month of the data.
-        received = raw.join(F.broadcast(touched), MONTH_KEY, "left_semi")
+        touched = self.spark.read.parquet(f"{self.root}/raw/batch_id={bid}").where(F.col(MONTH_KEY) > 0)
+        received = self._received(bid, MONTH_KEY, touched)
         monthly = monthly_mean_price(received.drop("batch_id", MONTH_KEY), ("area_id",),
                                      self.exclude_months)
         monthly = monthly.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month"))

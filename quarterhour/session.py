@@ -40,15 +40,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs.
 
-    ``quarterhour.output.dir`` when set, else a folder below the shared checkpoint
-    folder, else one below the session's warehouse folder (where managed tables live).
+    ``quarterhour.output.dir`` when set, else a folder below the configured
+    ``spark.checkpoint.dir``, else one below the warehouse folder (where managed tables
+    live).  It stays the same when the application restarts, so that streams and
+    refreshes find their earlier progress and outputs.
     """
     root = spark.conf.get("quarterhour.output.dir", None)
     if root:
         return root.rstrip("/")
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/quarterhour-outputs"
 
 
@@ -61,8 +61,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once so that every later use reads it instead of recomputing it.
 
     With a checkpoint folder (``spark.checkpoint.dir``) the rows are written there
-    by a reliable checkpoint, which survives the loss of executors and keeps the
-    rows' partitioning; without one they are persisted to memory and disk.  An
+    by a reliable checkpoint, which survives the loss of executors; without one they are persisted to memory and disk.  An
     eager checkpoint writes its rows in a second job after the first has counted
     them, so the rows are cached for that one step and released after it.
     """
