@@ -27,7 +27,7 @@ from quarterhour.llm.tokens import configure_batches, pieces
 from quarterhour.tables import read_table
 
 #: Most strings whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_STRINGS = 300_000
+REMEMBERED_STRINGS = 600_000
 
 #: Control characters at which Python splits strings although they are no white space.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -125,7 +125,7 @@ class _Memory:
 
     def __init__(self, vocabulary: BpeVocabulary):
         self.vocabulary = vocabulary
-        self.words = regex.compile(vocabulary.pattern).findall
+        self.find_words = regex.compile(vocabulary.pattern).findall
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or "(?!)")
         self.forget()
 
@@ -149,6 +149,14 @@ class _Memory:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower().split() if not _SEPARATORS.search(text) else _SPACES.split(text.lower())
 
+    def words(self, string: str) -> list[str]:
+        """The words of a string; one of letters, with at most one mark after them, needs no pattern."""
+        if string.isalpha():
+            return [string]
+        if string[-1] in ".,;:!?" and string[:-1].isalpha():
+            return [string[:-1], string[-1]]
+        return self.find_words(string)
+
     def learn(self, strings: list[str]) -> None:
         split = [self.words(s) for s in strings]
         words = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
@@ -165,7 +173,7 @@ class _Memory:
         split = [self.strings(t) for t in texts]
         if len(self.index) > REMEMBERED_STRINGS:
             self.forget()
-        new = [s for s in set().union(*split) if s not in self.index]
+        new = list(set(chain.from_iterable(split)).difference(self.index))
         if new:
             self.learn(new)
         counts = np.array([len(strings) for strings in split])
@@ -188,7 +196,7 @@ def encode(text: Column, vocabulary: BpeVocabulary) -> Column:
     """Token ids of a text column; null and empty texts give an empty array."""
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        memory = _memories.setdefault(vocabulary.key, _Memory(vocabulary))
+        memory = _memories.get(vocabulary.key) or _memories.setdefault(vocabulary.key, _Memory(vocabulary))
         parts = [memory.encode(p.fill_null("").to_pylist()) for p in pieces(texts)]
         ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int32)
         ends = np.cumsum(np.concatenate([p[1] for p in parts])) if parts else np.zeros(0, np.int64)
