@@ -9,8 +9,8 @@ In an open group all texts are first compared with its most central one.  That l
 every member of a large group, and only texts that stay in different components are then
 compared one by one, again within the bound.  Every link comes from whole shingle sets.
 
-Two texts that are similar enough miss each other in all ``BANDS`` groupings with a
-probability below 1e-8.
+Two texts just similar enough miss each other in all ``BANDS`` groupings with a probability
+of 7e-9 at a threshold of 85 %, and of 3e-6 at 80 %; more alike ones still more rarely.
 """
 
 from __future__ import annotations
