@@ -119,3 +119,30 @@ def drift_forecast(rolling: DataFrame, keys: Sequence[str], cols: dict[str, str]
     return fit.select(*keys, "h", F.date_add("_last_date", F.col("h")).alias("date"),
                       *[(F.col(f"_last_{c}") + F.col("h") * F.col(f"_slope_{c}")).alias(o)
                         for c, o in cols.items()])
+
+
+def backtest_drift(rolling: DataFrame, keys: Sequence[str], cols: Sequence[str], horizon: int = 14) -> DataFrame:
+    """Errors of :func:`drift_forecast` had it run on the last date of every past month.
+
+    Each forecast knows only the rows up to its date and counts when the forecast date has a
+    row.  Returns ``keys, h, forecasts`` and, per column, the mean absolute errors
+    ``mae_<col>`` and ``naive_mae_<col>``, the latter of repeating the last value.
+    ``rolling`` is read twice.
+    """
+    day = F.unix_date("date").cast("double")
+    so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    month = Window.partitionBy(*keys, F.trunc("date", "month"))
+    known = rolling.select(
+        *keys, "date", *[F.col(c).alias(f"_last_{c}") for c in cols],
+        *[F.coalesce(F.regr_slope(F.col(c), day).over(so_far), F.lit(0.0)).alias(f"_slope_{c}") for c in cols],
+        F.max("date").over(month).alias("_month_end"))
+    made = (known.where(F.col("date") == F.col("_month_end"))
+            .withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .withColumn("date", F.date_add("date", F.col("h"))))
+    errors = []
+    for c in cols:
+        missed = F.col(c) - F.col(f"_last_{c}")
+        errors += [F.avg(F.abs(missed - F.col("h") * F.col(f"_slope_{c}"))).alias(f"mae_{c}"),
+                   F.avg(F.abs(missed)).alias(f"naive_mae_{c}")]
+    return made.join(rolling.select(*keys, "date", *cols), [*keys, "date"]).groupBy(*keys, "h").agg(
+        F.count(F.lit(1)).alias("forecasts"), *errors)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from quarterhour import tables
 from quarterhour.plans import duckdb_sql as S
 from quarterhour.operators.dedupe import keep_last
+from quarterhour.operators.episodes import flagged_episodes
 from quarterhour.operators.fences import approx_iqr_fences as approx_fences
 from quarterhour.operators.grid import series_grid, slot_time
 from quarterhour.plans.clean import SeriesClean
-from quarterhour.session import output_root
+from quarterhour.session import broadcast_if_small, output_root
 from quarterhour.sources.raw import parse_readings, typed_readings
 from quarterhour.sources.sinks import write_table
 
@@ -120,6 +121,18 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("_ge") - F.col("_gs") + 1).alias("missing_slots"))
 
 
+def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive outliers per point, with the number of other points of the area hit meanwhile.
+
+    An episode that many points share is an event in the grid; one that a single point has
+    alone suggests a faulty meter.
+    """
+    points = tables.metering_points(spark, data_dir).select("point_id", "area_id")
+    flagged = clean_run(spark, data_dir).filled.where("is_outlier").select("point_id", "ts", "value")
+    flagged = flagged.join(broadcast_if_small(points, series_bound(spark, data_dir)), "point_id")
+    return flagged_episodes(flagged, "point_id", "area_id")
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable span, grid size, on-grid readings and coverage of every point."""
     run = clean_run(spark, data_dir)
@@ -255,3 +268,17 @@ LEFT JOIN (SELECT r.point_id, count(*) AS n, count(*) FILTER (WHERE raw_value <=
                   count(*) FILTER (WHERE (epoch_us(r.ts) - sp.f) % 900000000 <> 0) AS off_grid
            FROM repaired r JOIN span sp USING (point_id) GROUP BY r.point_id) v USING (point_id)
 LEFT JOIN (SELECT point_id, count(*) AS n FROM grid GROUP BY point_id) g USING (point_id)""")
+
+OUTLIER_EPISODES_SQL = S.with_ctes([*S.CLEAN_CHAIN, """outliers AS (
+  SELECT c.point_id, m.area_id, c.ts, c.value,
+         epoch_us(c.ts) // 900000000 - row_number() OVER (PARTITION BY c.point_id ORDER BY c.ts) AS run
+  FROM clean c JOIN metering_points m USING (point_id) WHERE c.is_outlier),
+episodes AS (
+  SELECT point_id, area_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS slots,
+         min(value) AS min_value, max(value) AS max_value
+  FROM outliers GROUP BY point_id, area_id, run)"""], """
+SELECT e.point_id, e.start_ts, e.end_ts, e.slots, e.min_value, e.max_value,
+       count(DISTINCT f.point_id) AS other_points
+FROM episodes e LEFT JOIN outliers f ON f.area_id = e.area_id AND f.point_id <> e.point_id
+  AND f.ts BETWEEN e.start_ts AND e.end_ts
+GROUP BY ALL""")

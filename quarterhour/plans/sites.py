@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from quarterhour import tables
 from quarterhour.operators import measures as M
-from quarterhour.operators.trends import (co_movement, compare_years, drift_forecast,
+from quarterhour.operators.periods import in_period
+from quarterhour.operators.trends import (backtest_drift, co_movement, compare_years, drift_forecast,
                                            extreme_months, largest_swings as top_swings,
                                            month_over_month, recurring_above, rolling_mean)
 from quarterhour.plans import duckdb_sql as S
 from quarterhour.plans.clean import BROADCAST_SERIES_LIMIT
 from quarterhour.plans.metered import clean_run
 from quarterhour.plans.prices import COMPARED_YEARS, monthly_prices
+from quarterhour.session import cut_lineage
 
 
 def _points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -70,10 +72,7 @@ DEFAULT_YEARS = (2025,)
 def filter_period(spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS,
                   month_years: Sequence[str] = ()) -> DataFrame:
     """Headline figures per site over chosen local years and month-years only."""
-    p = pairs(spark, data_dir).where(F.col("year").isin(list(years)))
-    if month_years:
-        p = p.where(F.col("month_year").isin(list(month_years)))
-    return M.headline(p, ["site_id"])
+    return M.headline(in_period(pairs(spark, data_dir), "local_time", years, month_years), ["site_id"])
 
 
 def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +137,16 @@ def forecast_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
                           FORECAST_HORIZON_DAYS)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean error of the drift forecast per site and days ahead, replayed at every past month end."""
+    rolling = cut_lineage(rolling_average(spark, data_dir).select(
+        "site_id", "date", F.col("rolling_consumption").alias("consumption"),
+        F.col("rolling_production").alias("production")))
+    return backtest_drift(rolling, ["site_id"], ["consumption", "production"], FORECAST_HORIZON_DAYS).select(
+        "site_id", "h", "forecasts", "mae_consumption", "mae_production",
+        "naive_mae_consumption", "naive_mae_production")
+
+
 def month_over_month_self_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent change of monthly self-sufficiency from the previous calendar month."""
     m = monthly_ss(spark, data_dir).drop("avg_balance")
@@ -167,30 +176,57 @@ def recurring_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurring_above(monthly_ss(spark, data_dir), ["site_id"], "self_sufficiency_pct")
 
 
-def join_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly self-sufficiency beside the monthly mean price of the site's area."""
-    p = pairs(spark, data_dir)
+def _monthly_beside_price(p: DataFrame, price: DataFrame) -> DataFrame:
     monthly = M.monthly_self_sufficiency(p, ["site_id", "area_id"])
-    price = monthly_prices(spark, data_dir)
     return monthly.join(price, ["area_id", "year", "month"]).select(
         "site_id", "area_id", "year", "month", "self_sufficiency_pct", "avg_price_eur_mwh")
 
 
+def join_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly self-sufficiency beside the monthly mean price of the site's area."""
+    return _monthly_beside_price(pairs(spark, data_dir), monthly_prices(spark, data_dir))
+
+
+def _price_changes(joined: DataFrame) -> DataFrame:
+    return co_movement(joined, ["site_id"], "self_sufficiency_pct", "avg_price_eur_mwh",
+                       "ss_change_pct", "price_change_pct")
+
+
 def price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether self-sufficiency and price moved the same way from the previous month."""
-    j = co_movement(join_monthly_price(spark, data_dir), ["site_id"], "self_sufficiency_pct",
-                    "avg_price_eur_mwh", "ss_change_pct", "price_change_pct")
+    j = _price_changes(join_monthly_price(spark, data_dir))
     return j.select("site_id", "year", "month", "ss_change_pct", "price_change_pct", "movement")
 
 
 def monthly_ss_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly self-sufficiency against the area price, both changes and the co-movement."""
-    j = co_movement(join_monthly_price(spark, data_dir), ["site_id"], "self_sufficiency_pct",
-                    "avg_price_eur_mwh", "ss_change_pct", "price_change_pct")
+    j = _price_changes(join_monthly_price(spark, data_dir))
     return j.select("site_id", "area_id", "year", "month", "self_sufficiency_pct",
                     "avg_price_eur_mwh", "ss_change_pct", "price_change_pct", "movement")
 
 
+def measures_for_period(spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS,
+                        month_years: Sequence[str] = ()) -> DataFrame:
+    """Rolling, monthly and price measures of chosen years and months, one row per site, measure and period.
+
+    The choice comes last: the first day still averages the days before it, and the first
+    month is still compared with the one before.
+    """
+    p = pairs(spark, data_dir)
+    columns = ["consumption", "production", "balance"]
+    rolling = rolling_mean(M.daily_means(p), ["site_id"], columns).withColumnRenamed("date", "period")
+    monthly = _price_changes(_monthly_beside_price(p, monthly_prices(spark, data_dir))).withColumn(
+        "period", F.make_date("year", "month", F.lit(1)))
+
+    def long(df: DataFrame, names: Sequence[str]) -> DataFrame:
+        return in_period(df, "period", years, month_years).unpivot(
+            ["site_id", "period"], list(names), "measure", "value")
+
+    return long(rolling, [f"rolling_{c}" for c in columns]).unionByName(
+        long(monthly, ["self_sufficiency_pct", "avg_price_eur_mwh", "ss_change_pct", "price_change_pct"])
+    ).select("site_id", "measure", "period", "value")
+
+
 def area_balance_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total consumption and production rate of each area at every instant."""
     points, n = _points(spark, data_dir)
@@ -292,6 +328,22 @@ FROM (SELECT site_id, max(date) AS last_date,
       FROM rolling GROUP BY site_id)
 CROSS JOIN range(1, 15) AS t(h)""", [_DAILY, _ROLLING])
 
+FORECAST_BACKTEST_SQL = _site_sql("""
+SELECT c.site_id, h::INT AS h, count(*) AS forecasts,
+       avg(abs(a.rolling_consumption - c.last_c - h * c.slope_c)) AS mae_consumption,
+       avg(abs(a.rolling_production - c.last_p - h * c.slope_p)) AS mae_production,
+       avg(abs(a.rolling_consumption - c.last_c)) AS naive_mae_consumption,
+       avg(abs(a.rolling_production - c.last_p)) AS naive_mae_production
+FROM (SELECT e.site_id, e.cut, arg_max(r.rolling_consumption, r.date) AS last_c,
+             arg_max(r.rolling_production, r.date) AS last_p,
+             coalesce(regr_slope(r.rolling_consumption, r.date - DATE '1970-01-01'), 0) AS slope_c,
+             coalesce(regr_slope(r.rolling_production, r.date - DATE '1970-01-01'), 0) AS slope_p
+      FROM (SELECT site_id, max(date) AS cut FROM rolling GROUP BY site_id, date_trunc('month', date)) e
+      JOIN rolling r ON r.site_id = e.site_id AND r.date <= e.cut GROUP BY ALL) c
+CROSS JOIN range(1, 15) AS t(h)
+JOIN rolling a ON a.site_id = c.site_id AND a.date = c.cut + h::INT
+GROUP BY c.site_id, h""", [_DAILY, _ROLLING])
+
 ROLLING_BALANCE_SQL = _site_sql("""
 SELECT site_id, date, balance, avg(balance) OVER (PARTITION BY site_id ORDER BY date
          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS rolling_balance
@@ -365,6 +417,21 @@ MONTHLY_SS_VS_PRICE_SQL = _site_sql("""
 SELECT site_id, area_id, year, month, self_sufficiency_pct, avg_price_eur_mwh, ss_change_pct,
        price_change_pct, movement FROM labelled""", _PRICE_AND_SS)
 
+MEASURES_FOR_PERIOD_SQL = _site_sql("""
+SELECT site_id, measure, period, value FROM (
+  UNPIVOT (SELECT r.site_id, r.date AS period, r.rolling_consumption, r.rolling_production,
+                  avg(d.balance) OVER (PARTITION BY r.site_id ORDER BY r.date
+                    RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS rolling_balance
+           FROM rolling r JOIN daily d USING (site_id, date))
+  ON rolling_consumption, rolling_production, rolling_balance INTO NAME measure VALUE value)
+WHERE year(period) = 2025
+UNION ALL
+SELECT site_id, measure, period, value FROM (
+  SELECT site_id, make_date(year, month, 1) AS period,
+         unnest(['self_sufficiency_pct', 'avg_price_eur_mwh', 'ss_change_pct', 'price_change_pct']) AS measure,
+         unnest([self_sufficiency_pct, avg_price_eur_mwh, ss_change_pct, price_change_pct]) AS value
+  FROM labelled) WHERE year(period) = 2025""", [_DAILY, _ROLLING, *_PRICE_AND_SS])
+
 AREA_BALANCE_BY_SLOT_SQL = S.with_ctes(S.CLEAN_CHAIN, """
 SELECT m.area_id, c.ts,
        coalesce(sum(c.value) FILTER (WHERE m.kind = 'consumption'), 0) AS total_consumption,

@@ -35,6 +35,8 @@ CASES = [
     ("area_balance_by_slot", sites.AREA_BALANCE_BY_SLOT_SQL, ["area_id", "ts"]),
     ("daily_energy", sites.DAILY_ENERGY_SQL, ["point_id", "date"]),
     ("local_day_slot_counts", sites.LOCAL_DAY_SLOT_COUNTS_SQL, ["point_id", "date"]),
+    ("forecast_backtest", sites.FORECAST_BACKTEST_SQL, ["site_id", "h"]),
+    ("measures_for_period", sites.MEASURES_FOR_PERIOD_SQL, ["site_id", "measure", "period"]),
     ("monthly_point_summary", sites.MONTHLY_POINT_SUMMARY_SQL, ["point_id", "year", "month"]),
 ]
 
