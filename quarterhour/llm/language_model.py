@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quarterhour.llm.tokens import Words, configure_batches, mix, pieces
+from quarterhour.session import broadcast_if_small
 from quarterhour.tables import read_table
 
 #: Slots of the word table and of the pair table; a power of two.  Pairs that share a slot count
@@ -140,9 +141,13 @@ def score_texts(docs: DataFrame, target: Column, text: str = "text") -> DataFram
 
 
 def document_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document reads like those labelled good and harmless, in bits per word."""
+    """How much each document reads like those labelled good and harmless, in bits per word.
+
+    The ids of the good documents go to every task while they are few enough, so that the
+    texts need no shuffle.
+    """
     labels = (read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
               .select(F.col("doc_id").alias("_good")).distinct())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = docs.join(labels, F.col("doc_id") == F.col("_good"), "left")
+    marked = docs.join(broadcast_if_small(labels, labels.count()), F.col("doc_id") == F.col("_good"), "left")
     return score_texts(marked, F.col("_good").isNotNull()).select("doc_id", "gain")
