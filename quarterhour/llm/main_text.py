@@ -4,7 +4,7 @@ A page is a sequence of words and tags.  Words score by the elements around them
 cost a little; one linear scan finds the run with the highest sum, from which text of
 boilerplate elements is left out.  The weights come from pages whose markup names its
 article: an element or class name whose words lie outside the article there weighs against
-the words in it everywhere.
+the words in it everywhere.  Names that hold the article together with other parts do not.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ PRIOR_NAMES = frozenset(
 #: Elements whose own name says something about their content; others only count by class, id or role.
 TELLING_ELEMENTS = ARTICLE_NAMES | frozenset({"nav", "header", "footer", "aside", "form", "menu", "dialog"})
 
+#: Elements that hold the whole page, so their class, id and role say nothing about a part of it.
+PAGE_ELEMENTS = frozenset({"html", "body"})
+
 #: Score of a word in no boilerplate element, of a word in one (for so many words of a text at
 #: most, so that a long advert does not cut an article in two), and of a tag.
 WORD_SCORE = 1.0
@@ -85,7 +88,7 @@ def _parts(html: str) -> Iterator[tuple[str | None, tuple[str, ...], bool]]:
             if at is not None:
                 around = stack[at][1]
                 del stack[at:]
-        elif name not in _VOID:
+        elif name not in _VOID and name not in PAGE_ELEMENTS:
             named = [part.lower() for found in _NAMES.findall(token["attributes"])
                      for part in _NAME_PARTS.findall("".join(found))]
             if named or name in TELLING_ELEMENTS or (name == "div" and stack):
@@ -97,14 +100,24 @@ def _parts(html: str) -> Iterator[tuple[str | None, tuple[str, ...], bool]]:
 
 
 def count_names(html: str) -> Counter:
-    """Words inside and outside the article of a labelled page, by (name around them, inside)."""
+    """Words inside and outside the article of a labelled page, by (name around them, inside).
+
+    The names around the article, where its page has several around the longest, count its
+    words as inside and none as outside: what else they hold has names of its own.
+    """
     counts: Counter = Counter()
+    held: Counter = Counter()
     for text, around, _ in _parts(html):
         if text is not None and (words := len(text.split())):
-            inside = not ARTICLE_NAMES.isdisjoint(around)
-            start = max((i for i, name in enumerate(around) if name in ARTICLE_NAMES), default=-1)
-            for name in set(around[start + 1:]):
-                counts[name, inside] += words
+            marks = [i for i, name in enumerate(around) if name in ARTICLE_NAMES]
+            if marks:
+                held[around[:marks[0]]] += words
+            for name in set(around[marks[-1] + 1:] if marks else around):
+                counts[name, bool(marks)] += words
+    for holders, words in held.most_common(1):
+        for name in set(holders):
+            counts[name, True] += words
+            del counts[name, False]
     return counts
 
 
