@@ -3,117 +3,139 @@
 The target model learns from chosen texts and the background model from an equally large
 random part of the collection, so that rare words are as likely to be missing from either.
 Both are bigram models over words that fall back on their own word frequencies, and these
-on the word frequencies of the whole collection.  They share one vocabulary: every word and
-every pair has a slot in a table of ``SLOTS`` slots, so none is left out however large the
-collection grows.  The score of a text is its mean loss per word under the background model
-less that under the target model, in bits: positive for texts like the target.
-
-Each task adds up the counts of its texts and Spark sums them by slot; the fixed size of the
-tables bounds what is broadcast.
+on the word frequencies of the whole collection.  Every word and every pair of words counts by
+its own 64-bit hash, however large the collection grows.  The score of a text is its mean loss
+per word under the background model less that under the target model, in bits: positive for
+texts like the target.
+
+Texts are dealt into chunks and hashes into ranges.  Each chunk sends its distinct words and
+pairs with their counts to the ranges, and each range adds up the counts and answers every
+chunk for the hashes it sent.  So no task holds more than a chunk or a range, a frequent word
+weighs no more than a rare one, and the numbers of chunks and ranges follow the size of the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from quarterhour.llm.tokens import Words, configure_batches, mix, pieces
 from quarterhour.session import broadcast_if_small
 from quarterhour.tables import read_table
 
-#: Slots of the word table and of the pair table; a power of two.  Pairs that share a slot count
-#: together, but never for more than their words do.
-SLOTS = 1 << 21
+#: Bytes of text in a chunk, and of text whose words or pairs one range of hashes takes, about.
+CHUNK_BYTES = 5 << 20
+RANGE_BYTES = 8 << 20
 
 #: Share of the pair estimate in a word's probability, and of the whole collection in the word estimate.
 PAIR_WEIGHT = 0.5
 SHARED_WEIGHT = 0.2
 
-
-def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unigram slot, bigram slot and text of every word; the first word follows a start mark."""
-    w = Words(texts, lower=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(w.first))
-    before = np.zeros(len(w.hash), dtype=np.uint64)
-    same = text[1:] == text[:-1]
-    before[1:][same] = w.hash[:-1][same]
-    pair = mix(before * np.uint64(0xD6E8FEB86659FD93) + w.hash)
-    mask = np.uint64(SLOTS - 1)
-    return (w.hash & mask).astype(np.int64), (pair & mask).astype(np.int64), text
-
-
-def count_slots(docs: DataFrame, text: str, target: Column, background: Column) -> DataFrame:
-    """Counts by table (0 words, 1 pairs) and slot, of target texts, of background texts and of all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 3, SLOTS), dtype=np.int64)
-        for batch in batches:
-            chosen = np.stack([np.asarray(batch.column(c)) for c in (1, 2)])
-            start = 0
-            for piece in pieces(batch.column(0)):
-                word, pair, text_no = _slots(piece)
-                for table, slot in enumerate((word, pair)):
-                    for model in range(2):
-                        np.add.at(counts[table, model], slot[chosen[model, start + text_no]], 1)
-                    np.add.at(counts[table, 2], slot, 1)
-                start += len(piece)
-        for table in range(2):
-            used = np.flatnonzero(counts[table, 2] if table == 0 else counts[table, :2].any(axis=0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(used), table), pa.int32()), pa.array(used, pa.int32()),
-                 *[pa.array(counts[table, model, used]) for model in range(3)]],
-                names=["table", "slot", "target", "background", "all"])
-
-    rows = docs.select(F.col(text).alias("text"), target.alias("t"), background.alias("b")).mapInArrow(
-        count, "table int, slot int, target long, background long, all long")
-    return rows.groupBy("table", "slot").agg(*[F.sum(c).alias(c) for c in ("target", "background", "all")])
-
-
-def _own_counts(slot: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each word's slot occurs in its own text."""
-    _, group, size = np.unique(text * SLOTS + slot, return_inverse=True, return_counts=True)
+_SENT = "range int, chunk int, hashes binary, counts binary"
+_ANSWERED = "chunk int, range int, counts binary, totals array<long>"
+
+
+def _words_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, hash with the word before, and text of every word; the first word follows a start mark."""
+    words, pairs, numbers, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for piece in pieces(texts):
+        w = Words(piece, lower=True)
+        text = np.repeat(np.arange(len(piece)), np.diff(w.first))
+        before = np.zeros(len(w.hash), dtype=np.uint64)
+        same = text[1:] == text[:-1]
+        before[1:][same] = w.hash[:-1][same]
+        words.append(w.hash)
+        pairs.append(mix(before * np.uint64(0xD6E8FEB86659FD93) + w.hash))
+        numbers.append(text + start)
+        start += len(piece)
+    return np.concatenate(words), np.concatenate(pairs), np.concatenate(numbers)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, the first bytes of all before the second ones, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _learned(rows: pa.Table) -> np.ndarray:
+    """Which texts count for the target, for the background and for the whole collection."""
+    chosen = [rows.column(c).to_numpy().astype(bool) for c in ("_target", "_background")]
+    return np.stack([*chosen, np.ones(len(rows), dtype=bool)])
+
+
+def _send(rows: pa.Table, text: str, ranges: int) -> pa.Table:
+    """The distinct words (ranges from 0) and pairs (after those) of a chunk, with their counts by model."""
+    word, pair, number = _words_and_pairs(rows.column(text).combine_chunks())
+    learned = _learned(rows)
+    starts = np.arange(ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges if ranges > 1 else 0)
+    hashes, counts = [], []
+    for values, models in ((word, 3), (pair, 2)):
+        distinct, which = np.unique(values, return_inverse=True)
+        sums = np.stack([np.bincount(which, learned[m, number], len(distinct)) for m in range(models)]).astype(np.int64)
+        cuts = [*np.searchsorted(distinct, starts), len(distinct)]
+        for a, b in zip(cuts, cuts[1:]):
+            hashes.append(_packed(distinct[a:b]))
+            counts.append(_packed(sums[:, a:b]))
+    return pa.table({"range": pa.array(range(2 * ranges), pa.int32()),
+                     "chunk": pa.array([rows.column("_chunk")[0].as_py()] * (2 * ranges), pa.int32()),
+                     "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+
+def _answer(rows: pa.Table, ranges: int) -> pa.Table:
+    """For each chunk the counts over all chunks of what it sent; ``totals`` also has the number of distinct hashes."""
+    models = 3 if rows.column("range")[0].as_py() < ranges else 2
+    hashes = [_unpacked(h.as_py(), np.uint64) for h in rows.column("hashes")]
+    counts = np.concatenate([_unpacked(c.as_py(), np.int64).reshape(models, -1) for c in rows.column("counts")], axis=1)
+    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    sums = np.stack([np.bincount(which, c, len(distinct)) for c in counts]).astype(np.int64)
+    ends = np.cumsum([len(h) for h in hashes])
+    answers = [_packed(sums[:, which[end - len(h):end]]) for h, end in zip(hashes, ends)]
+    totals = [*sums.sum(axis=1).tolist(), len(distinct)]
+    return pa.table({"chunk": rows.column("chunk"), "range": rows.column("range"),
+                     "counts": pa.array(answers, pa.binary()),
+                     "totals": pa.array([totals] * len(rows), pa.list_(pa.int64()))})
+
+
+def _own_counts(which: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each word or pair occurs in its own text."""
+    _, group, size = np.unique(text * (which.max(initial=0) + 1) + which, return_inverse=True, return_counts=True)
     return size[group]
 
 
-class ModelPair:
-    """Target and background model over the same slots.
+def _gains(texts: pa.Array, learned: np.ndarray, answers: pa.Table, ranges: int) -> np.ndarray:
+    """Mean over each text's words of the background loss less the target loss; 0 without words.
 
     A text is scored without its own counts, so that one a model has learned from gets no
     better score than a like one it has not.
     """
-
-    def __init__(self, counts: pa.Table):
-        table, slot = (np.asarray(counts.column(c)) for c in ("table", "slot"))
-        self.tables = []
-        for name in ("target", "background", "all"):
-            full = np.zeros((2, SLOTS), dtype=np.float32)
-            full[table, slot] = np.asarray(counts.column(name)).astype(np.float32)
-            self.tables.append(full)
-        self.totals = [float(t[0].sum(dtype=np.float64)) for t in self.tables]
-
-    def gain(self, texts: pa.Array, learned: np.ndarray) -> np.ndarray:
-        """Mean over each text's words of the background loss less the target loss; 0 without words.
-
-        ``learned`` has a row for each model, telling which texts it has learned from.
-        """
-        word, pair, text = _slots(texts)
-        first = np.diff(text, prepend=-1) != 0
-        own_words, own_pairs = _own_counts(word, text), _own_counts(pair, text)
-        everywhere = (np.maximum(self.tables[2][0, word] - own_words, 0) + 1.0) / (self.totals[2] + SLOTS)
-        losses = []
-        for tables, total, seen in zip(self.tables, self.totals, learned):
-            words = np.maximum(tables[0, word] - own_words * seen[text], 0)
-            context = np.where(first, 0, np.roll(words, 1))
-            pairs = np.minimum(np.maximum(tables[1, pair] - own_pairs * seen[text], 0), np.minimum(context, words))
-            single = (1 - SHARED_WEIGHT) * words / max(total, 1.0) + SHARED_WEIGHT * everywhere
-            losses.append(-np.log2(PAIR_WEIGHT * pairs / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * single))
-        count = np.bincount(text, minlength=len(texts))
-        return np.bincount(text, losses[1] - losses[0], minlength=len(texts)) / np.maximum(count, 1)
+    word, pair, text = _words_and_pairs(texts)
+    answers = answers.sort_by("range")
+    parts = [c.as_py() for c in answers.column("counts")]
+    totals = np.sum([t.as_py() for t in answers.column("totals")[:ranges]], axis=0)
+    found, own = [], []
+    for values, models, sent in ((word, 3, parts[:ranges]), (pair, 2, parts[ranges:])):
+        which = np.unique(values, return_inverse=True)[1]
+        counts = np.concatenate([_unpacked(p, np.int64).reshape(models, -1) for p in sent], axis=1)
+        own.append(_own_counts(which, text))
+        found.append(counts[:, which])
+    first = np.diff(text, prepend=-1) != 0
+    everywhere = (found[0][2] - own[0] + 1.0) / (totals[2] + totals[3])
+    losses = []
+    for model in range(2):
+        seen = learned[model, text]
+        words, pairs = found[0][model] - own[0] * seen, found[1][model] - own[1] * seen
+        context = np.where(first, 0, np.roll(words, 1))
+        pairs = np.minimum(pairs, np.minimum(context, words))
+        single = (1 - SHARED_WEIGHT) * words / max(totals[model], 1) + SHARED_WEIGHT * everywhere
+        losses.append(-np.log2(PAIR_WEIGHT * pairs / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * single))
+    count = np.bincount(text, minlength=len(texts))
+    return np.bincount(text, losses[1] - losses[0], minlength=len(texts)) / np.maximum(count, 1)
 
 
 def score_texts(docs: DataFrame, target: Column, text: str = "text") -> DataFrame:
@@ -123,21 +145,25 @@ def score_texts(docs: DataFrame, target: Column, text: str = "text") -> DataFram
     are drawn by the hash of the whole row.  Texts without words and null texts get 0.  A
     column already named ``gain`` is replaced.
     """
-    spark = docs.sparkSession
-    configure_batches(spark)
+    configure_batches(docs.sparkSession)
     wanted = F.coalesce(target, F.lit(False))
-    share = docs.agg(F.avg(wanted.cast("double"))).first()[0] or 0.0
-    drawn = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) < int(share * (1 << 30))
-    models = spark.sparkContext.broadcast(ModelPair(count_slots(docs, text, wanted, drawn).toArrow()))
-
-    def gains(texts: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
-        learned, parts, start = np.stack([np.asarray(in_target), np.asarray(in_background)]), [np.zeros(0)], 0
-        for piece in pieces(texts):
-            parts.append(models.value.gain(piece, learned[:, start:start + len(piece)]))
-            start += len(piece)
-        return pa.array(np.concatenate(parts), pa.float64())
-
-    return docs.withColumn("gain", F.arrow_udf(gains, DoubleType())(F.col(text), wanted, drawn))
+    share, size = docs.agg(F.avg(wanted.cast("double")), F.sum(F.octet_length(text).cast("long"))).first()
+    chunks, ranges = (1 + (size or 0) // n for n in (CHUNK_BYTES, RANGE_BYTES))
+    row = F.xxhash64(*docs.columns)
+    drawn = F.pmod(row, F.lit(1 << 30)) < int((share or 0.0) * (1 << 30))
+    kept = [c for c in docs.columns if c != "gain"]
+    dealt = docs.select(*kept, wanted.alias("_target"), drawn.alias("_background"),
+                        F.pmod(F.xxhash64(row), F.lit(chunks)).cast("int").alias("_chunk"))
+    answers = (dealt.groupBy("_chunk").applyInArrow(lambda rows: _send(rows, text, ranges), _SENT)
+               .groupBy("range").applyInArrow(lambda rows: _answer(rows, ranges), _ANSWERED))
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        gains = _gains(rows.column(text).combine_chunks(), _learned(rows), answers, ranges)
+        return rows.select(kept).append_column("gain", pa.array(gains, pa.float64()))
+
+    schema = StructType([docs.schema[c] for c in kept]).add("gain", DoubleType())
+    out = dealt.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(scored, schema)
+    return out.select(*docs.columns, *([] if "gain" in docs.columns else ["gain"]))
 
 
 def document_gains(spark: SparkSession, data_dir: str) -> DataFrame:
