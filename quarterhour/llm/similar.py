@@ -122,9 +122,8 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (x, y) of sets with their ids (a, b), the number of ``shared`` shingles and whether they are linked."""
-    x, y = (sets.select(F.col("set").alias(s), F.col("id").alias(e), F.col("shingles").alias(f"_{s}"))
-            for s, e in (("x", "a"), ("y", "b")))
+    """``pairs`` (x, y) of sets with the number of ``shared`` shingles and whether they are linked."""
+    x, y = (sets.select(F.col("set").alias(s), F.col("shingles").alias(f"_{s}")) for s in "xy")
     shared = F.size(F.array_intersect("_x", "_y"))
     return (pairs.join(x, "x").join(y, "y").withColumn("shared", shared)
             .withColumn("linked", 100 * F.col("shared") >= percent * (F.size("_x") + F.size("_y") - F.col("shared")))
@@ -142,7 +141,7 @@ def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
            .where(F.col("n") == 1).groupBy("set").agg(F.count(F.lit(1)).alias("own")))
     size = F.size("shingles")
     bounds = (sets.join(own, "set", "left")
-              .select("set", "id", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("held"))
+              .select("set", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("held"))
               .where(100 * F.col("held") >= percent * F.col("size")))
     live = members.join(bounds, "set")
     crowded = live.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
@@ -152,7 +151,7 @@ def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def _with_centres(groups: DataFrame) -> DataFrame:
     """``groups`` with the most central set of each group: the one that meets most others over all groups."""
     met = groups.groupBy("set").agg(F.sum("members").alias("met"))
-    rank = F.struct("met", (-F.col("id")).alias("id"), "set")
+    rank = F.struct("met", "set")
     centres = groups.join(met, "set").groupBy("group").agg(F.max(rank)["set"].alias("centre"))
     return groups.join(centres, "group")
 
@@ -165,12 +164,12 @@ def _rest_pairs(groups: DataFrame, compared: DataFrame, roots: DataFrame, percen
     of the rest at most what the one with less of it has in common with any set.
     """
     overlap = compared.select(F.col("x").alias("set"), F.col("y").alias("centre"), "shared")
-    placed = (groups.select("set", "centre", "id", "size", "held").distinct()
+    placed = (groups.select("set", "centre", "size", "held").distinct()
               .join(overlap, ["set", "centre"], "left")
-              .join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .join(roots.withColumnRenamed("node", "set"), "set", "left")
               .select(F.col("centre").alias("group"), "set", "size", "held",
                       F.coalesce("shared", "size").alias("central"),
-                      F.coalesce("root", "id").alias("root"))
+                      F.coalesce("root", "set").alias("root"))
               .withColumn("other", F.col("held") - F.least("central", "held")))
     mixed = placed.groupBy("group").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
     placed = placed.join(mixed.where(F.col("lo") != F.col("hi")).select("group"), "group")
@@ -182,50 +181,81 @@ def _rest_pairs(groups: DataFrame, compared: DataFrame, roots: DataFrame, percen
             .select(F.col("a.set").alias("x"), F.col("b.set").alias("y")).distinct())
 
 
-def find_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
+def _grouped(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``row``, ``id``, ``n_shingles``, ``group`` and ``first_id`` of ``rows`` (row, id, text, linked).
 
-    Two texts are linked when their sets of ``shingle`` words are similar to ``percent`` or
-    more.  ``component_id`` is the smallest id reachable over links, the row's own included.
-    Texts without words, and null texts, are linked with nothing.  Rows with a null id are linked with nothing and get a null component.
+    ``group`` is one of the shingle sets a row is connected with, the same for all of them, and
+    ``first_id`` the smallest id among their rows; both are null for texts without words and
+    for rows not to be ``linked`` whose set no other row has.
     """
-    configure_batches(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = cut_lineage(rows.select("id", _sketches(shingle)("text").alias("s")).select("id", "s.*"))
-    classes = (sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-               .groupBy("set").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
-    members = classes.select("set", "id", F.explode("bands").alias("group"))
+    sketches = cut_lineage(rows.select("row", "id", "linked", _sketches(shingle)("text").alias("s"))
+                           .select("row", "id", "linked", "s.*"))
+    classes = (sketches.where((F.col("n_shingles") > 0) & F.col("linked"))
+               .groupBy("set").agg(F.min("row").alias("row"), F.min("id").alias("id"), F.first("bands").alias("bands")))
+    members = classes.select("set", "row", F.explode("bands").alias("group"))
     shared = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("group")
     members = cut_lineage(members.join(shared, "group"))
-    grouped = members.select("set", "id").distinct().withColumnRenamed("id", "_id")
-    chosen = rows.join(broadcast_if_small(grouped, grouped.count()), F.col("id") == F.col("_id"))
-    sets = cut_lineage(chosen.select("set", "id", _sets(shingle)("text").alias("shingles"), _sketches(shingle)(
-        "text")["set"].alias("_own")).where(F.col("set") == F.col("_own")).drop("_own").dropDuplicates(["set"]))
+    grouped = members.select("set", F.col("row").alias("_row")).distinct()
+    chosen = rows.join(broadcast_if_small(grouped, grouped.count()), F.col("row") == F.col("_row"))
+    sets = cut_lineage(chosen.select("set", _sets(shingle)("text").alias("shingles")).dropDuplicates(["set"]))
 
     groups = cut_lineage(_with_centres(_open_groups(members.select("group", "set"), sets, percent)))
     central = groups.select(F.col("set").alias("x"), F.col("centre").alias("y")).where("x != y").distinct()
     compared = cut_lineage(_overlaps(central, sets, percent))
-    links = compared.where("linked").select("a", "b")
+    links = compared.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     roots = connected(links)
     rest = _overlaps(_rest_pairs(groups, compared, roots, percent), sets, percent)
-    more = cut_lineage(rest.where("linked").select("a", "b"))
+    more = cut_lineage(rest.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
-    first = classes.select("set", F.col("id").alias("_first"))
-    return (sketches.join(first, "set", "left").join(roots.withColumnRenamed("node", "_first"), "_first", "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("root", "_first", "id")).alias("component_id")))
+    own = classes.select("set", F.col("id").alias("_own"))
+    roots = roots.withColumnRenamed("node", "set")
+    first = roots.join(own, "set").groupBy("root").agg(F.min("_own").alias("_first"))
+    return (sketches.join(own.withColumn("_known", F.lit(True)), "set", "left")
+            .join(roots.join(first, "root"), "set", "left")
+            .select("row", "id", "n_shingles", F.coalesce("root", F.when(F.col("_known"), F.col("set"))).alias("group"),
+                    F.coalesce("_first", "_own").alias("first_id")))
+
+
+def find_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
+
+    Two texts are linked when their sets of ``shingle`` words are similar to ``percent`` or
+    more.  ``component_id`` is the smallest id reachable over links, the row's own included.
+    Texts without words, and null texts, are linked with nothing.  Rows with a null id are linked with nothing and get a null component.
+    """
+    configure_batches(docs.sparkSession)
+    number = F.col(doc_id).cast("long")
+    rows = docs.select(F.xxhash64(number, text).alias("row"), number.alias("id"), F.col(text).alias("text"),
+                       number.isNotNull().alias("linked"))
+    return _grouped(rows, shingle, percent).select(
+        F.col("id").alias("doc_id"), "n_shingles",
+        F.when(F.col("id").isNotNull(), F.coalesce("first_id", "id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` but for near-duplicates: of each group the one with the smallest id stays.
+    """The rows of ``docs`` but for near-duplicates: of each group one row with the smallest id stays.
 
-    Rows with a null id stay.
+    Every row counts by its own text, also where ids repeat or are null; a null id comes last.
+    Of rows equal in every column one stays, also without words.
     """
-    found = find_groups(docs, doc_id, text)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    configure_batches(docs.sparkSession)
+    row = F.xxhash64(*docs.columns)
+    rows = docs.select(row.alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"),
+                       F.lit(True).alias("linked"))
+    found = cut_lineage(_grouped(rows, SHINGLE, PERCENT)
+                        .groupBy(F.coalesce("group", "row").alias("group"), "row", "id")
+                        .agg(F.count(F.lit(1)).alias("n")))
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("_first"))
+    judged = found.join(first, "group").withColumn("stays", F.col("row") == F.col("_first"))
+    gone = judged.where(~F.col("stays") | (F.col("n") > 1)).select(F.col("row").alias("_gone"))
+    kept = docs.join(gone, row == F.col("_gone"), "left_anti")
+    repeated = judged.where(F.col("stays") & (F.col("n") > 1)).select(F.col("row").alias("_repeated"))
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, row == F.col("_repeated")).dropDuplicates(["_repeated"]).drop("_repeated")
+    return kept.unionByName(once)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
