@@ -5,10 +5,10 @@ bucket.  A pair of a bucket is tested on its signatures, one batch of min-hashes
 other, and dropped as soon as the posterior chance that it is similar enough falls below
 ``MISS``.  The survivors' whole shingle sets are compared, so every link is exact.
 
-Only connections matter, so not every pair is looked at.  All sets of a bucket first meet its
+Only connections matter, so not every pair becomes a row.  All sets of a bucket first meet its
 most central one, which connects nearly all copies of a text.  Where a bucket still holds
-several components, sets outside its largest one meet the others, unless too few of their
-shingles occur in any other such set.
+several components, sets outside its largest one meet the others inside tasks, in blocks of
+bounded size, and only links between components come out.
 
 A pair just similar enough shares no bucket with a chance of 7e-10 at 80 %, and a still smaller
 one if it is more alike.
@@ -21,6 +21,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,8 @@ MISS = 1e-9
 BATCH = 16
 BATCHES = BANDS * ROWS // BATCH
 
-#: Sets of a bucket that one task compares with others at a time.
-BLOCK = 2000
+#: Shingles of the sets in a block; a task compares two blocks of a bucket at a time.
+BLOCK = 1_000_000
 
 _FACTORS = np.random.default_rng(12).integers(0, 1 << 64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _LOW_BITS = 0x1111111111111111
@@ -115,50 +116,61 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").select("centre", "set").distinct()
 
 
-def _open_members(central: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of ``central`` groups with several components that may still be linked to another component.
+def _open_cells(central: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of ``central`` groups with several components, dealt to the cells in which they meet.
 
-    ``held`` is the number of a set's shingles that any other such set has, the most it can share;
-    ``main`` tells members of the group's largest component, and ``n`` the size of the group.
+    A group's members are cut into blocks of about ``BLOCK`` shingles, and cell (i, j) is where those of
+    block j that are not in the group's largest component ask (``asks``) those of block i (``answers``).
     """
     placed = (central.join(roots.select(F.col("node").alias("set"), "root"), "set", "left")
-              .withColumn("root", F.coalesce("root", "set")))
-    parts = placed.groupBy("centre", "root").agg(F.count(F.lit(1)).alias("part"))
-    groups = parts.groupBy("centre").agg(F.max(F.struct("part", "root"))["root"].alias("largest"),
-                                         F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    placed = cut_lineage(placed.join(groups, "centre").select(
-        "centre", "set", "root", (F.col("root") == F.col("largest")).alias("main")))
-    tokens = sets.join(placed.select("set").distinct(), "set").select("set", F.explode("shingles").alias("token"))
-    own = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("set"))
-           .where("n = 1").groupBy("set").agg(F.count(F.lit(1)).alias("own")))
-    size = F.size("shingles")
-    live = (placed.join(sets.select("set", size.alias("size")), "set").join(own, "set", "left")
-            .withColumn("held", F.col("size") - F.coalesce("own", F.lit(0)))
-            .where(100 * F.col("held") >= percent * F.col("size")))
-    return live.join(live.groupBy("centre").agg(F.count(F.lit(1)).alias("n")), "centre")
-
-
-def _remaining_pairs(live: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs (x, y) of ``live`` members in different components that their bounds and signatures leave in question.
-
-    Large groups are dealt to several tasks in blocks, and sets outside the main component visit them all.
-    """
-    live = live.join(signatures, "set")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    a = (live.where(~F.col("main")).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))).alias("a")
-    b = live.withColumn("block", F.pmod(F.xxhash64("set"), blocks).cast("int")).alias("b")
-    shared = F.least("a.held", "b.held")
-    return a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.block") == F.col("b.block"))
-                  & (F.col("a.root") != F.col("b.root")) & (F.col("b.main") | (F.col("a.set") < F.col("b.set")))
-                  & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-                  & (100 * shared >= percent * (F.col("a.size") + F.col("b.size") - shared))
-                  & _in_question("a.signature", "b.signature", percent)).select(
-        F.col("a.set").alias("x"), F.col("b.set").alias("y")).distinct()
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (x, y) whose whole shingle sets are similar enough, as edges (a, b)."""
-    return cut_lineage(_overlaps(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
+              .withColumn("root", F.coalesce("root", "set")).join(sets.select("set", F.size("shingles").alias("size")), "set"))
+    parts = placed.groupBy("centre", "root").agg(F.count(F.lit(1)).alias("part"), F.sum("size").alias("size"))
+    groups = parts.groupBy("centre").agg(
+        F.max(F.struct("part", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts"),
+        F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks")).where("parts > 1")
+    placed = (placed.join(groups, "centre").withColumn("main", F.col("root") == F.col("largest"))
+              .join(sets, "set"))
+    own, every = F.pmod(F.xxhash64("set"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    answering = F.transform(every, lambda other: F.struct(own.alias("i"), other.alias("j")))
+    asking = F.transform(every, lambda other: F.struct(other.alias("i"), own.alias("j")))
+    cells = F.explode(F.when(F.col("main"), answering).otherwise(F.array_union(answering, asking)))
+    return placed.withColumn("cell", cells).select(
+        "centre", "cell", "set", "root", "main", (~F.col("main") & (F.col("cell.j") == own)).alias("asks"),
+        (F.col("cell.i") == own).alias("answers"), "signature", "shingles")
+
+
+def _links_of_cell(members: pa.Table, limits: list[int], percent: int) -> pa.Table:
+    """Links (a, b) from each asking member of a cell to one member of every component it is similar to."""
+    members = members.combine_chunks()
+    sets, root, main, asks, answers = (members[c].to_numpy() for c in ("set", "root", "main", "asks", "answers"))
+    signature = members["signature"].chunk(0).flatten().to_numpy().view(np.uint64).reshape(-1, BATCHES)
+    lists = members["shingles"].chunk(0)
+    size = pc.list_value_length(lists).to_numpy()
+    start = np.cumsum(size) - size
+    values, shingles = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    held = np.zeros(len(values), bool)
+    links = []
+    for x in np.flatnonzero(asks):
+        others = np.flatnonzero(answers & (root != root[x]) & (main | (sets > sets[x])))
+        differ = np.zeros(len(others), np.int64)
+        for batch, limit in enumerate(limits):
+            bits = signature[others, batch] ^ signature[x, batch]
+            bits |= bits >> np.uint64(1)
+            bits |= bits >> np.uint64(2)
+            differ += np.bitwise_count(bits & np.uint64(_LOW_BITS))
+            others, differ = others[differ <= limit], differ[differ <= limit]
+        if not len(others):
+            continue
+        own = shingles[start[x]:start[x] + size[x]]
+        held[own] = True
+        ends = np.cumsum(size[others])
+        at = np.arange(ends[-1]) + np.repeat(start[others] - ends + size[others], size[others])
+        shared = np.add.reduceat(held[shingles[at]], ends - size[others], dtype=np.int64)
+        held[own] = False
+        others = others[100 * shared >= percent * (size[x] + size[others] - shared)]
+        links += [(sets[x], sets[y]) for y in others[np.unique(root[others], return_index=True)[1]]]
+    a, b = zip(*links) if links else ([], [])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -182,16 +194,19 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(placed.drop("signature").join(shared, "bucket"))
     grouped = members.select("set", F.col("row").alias("_row")).distinct()
-    signatures = cut_lineage(classes.select("set", "signature").join(grouped.select("set"), "set"))
     chosen = rows.join(broadcast_if_small(grouped, grouped.count()), F.col("row") == F.col("_row"))
-    sets = cut_lineage(chosen.select("set", _sets(shingle)("text").alias("shingles")).dropDuplicates(["set"]))
+    sets = cut_lineage(chosen.select("set", _sets(shingle)("text").alias("shingles")).dropDuplicates(["set"])
+                       .join(classes.select("set", "signature"), "set"))
 
     central = cut_lineage(_central_pairs(members.select("bucket", "set")))
-    x, y = (signatures.select(F.col("set").alias(s), F.col("signature").alias(f"_{s}")) for s in "xy")
+    x, y = (sets.select(F.col("set").alias(s), F.col("signature").alias(f"_{s}")) for s in "xy")
     pairs = central.select(F.col("set").alias("x"), F.col("centre").alias("y")).where("x != y")
-    links = _linked(pairs.join(x, "x").join(y, "y").where(_in_question("_x", "_y", percent)).select("x", "y"), sets, percent)
+    pairs = pairs.join(x, "x").join(y, "y").where(_in_question("_x", "_y", percent)).select("x", "y")
+    links = cut_lineage(_overlaps(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
     roots = connected(links)
-    more = _linked(_remaining_pairs(_open_members(central, roots, sets, percent), signatures, percent), sets, percent)
+    limits = most_differences(percent)
+    more = cut_lineage(_open_cells(central, roots, sets).groupBy("centre", "cell").applyInArrow(
+        lambda members: _links_of_cell(members, limits, percent), "a long, b long"))
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
     roots = classes.select("set", "first_id").join(roots.withColumnRenamed("node", "set"), "set", "left")

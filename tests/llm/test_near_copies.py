@@ -48,7 +48,7 @@ def template_texts(count, passages, seed=3):
 
 
 def test_copies_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK", 10)
+    monkeypatch.setattr(near_copies, "BLOCK", 4000)
     rows = [*made_up_texts(), *enumerate(template_texts(60, 12), 500)]
     got = near_copies.find_copies(documents(spark, rows).withColumns({c: F.lit(0) for c in ("set", "id", "row")}), shingle=4)
     want = plain_version(rows, 4, 80)
