@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarterhour import tables
-from quarterhour.sources.extracts import read_price_extracts, read_reading_extracts, union_extracts
+from quarterhour.sources.extracts import (load_extract_files, read_price_extracts, read_reading_extracts,
+                                        union_extracts)
 
 
 def _write_extract(path: str, header: list[str], rows: list[tuple], sep: str) -> None:
@@ -67,3 +68,51 @@ def test_price_extracts_and_layouts(spark):
 def test_no_matching_file_fails(spark):
     with pytest.raises(AnalysisException):
         read_price_extracts(spark, "/nonexistent-folder-for-test/*.csv", 1).collect()
+
+
+#: Made-up extract files: header, lines, and the value column and point they are listed with.
+FILES = {
+    "a.csv": ("startTime;endTime;load", ["t1;e1;1", ";;", " ;e; ", "startTime;endTime;load", "t2;e2;2", "t2;e2;2"], "load", 1),
+    "b.csv": ("\ufeffload;note;startTime;endTime", ['3;"x;y ""z""";t1;e1', ";;t2", '"4;5";;"t ""3""";e3', ""], "load", 2),
+    "c d+é.csv": ('"gen;x";endTime;startTime', [f"{i};e;t{i}" for i in range(400)], "gen;x", 1),
+    "empty.csv": ("startTime;endTime;load", [], "load", 7),
+}
+
+
+def _write_files(folder, names=FILES):
+    for name in names:
+        header, lines, _, _ = FILES[name]
+        (folder / name).write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
+
+
+def _listed(spark, names=FILES):
+    return spark.createDataFrame([(n, FILES[n][3], FILES[n][2]) for n in names],
+                                 "source_file string, point_id long, value_column string")
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1 << 27])
+def test_files_of_many_points_in_one_scan(spark, tmp_path, split_bytes):
+    _write_files(tmp_path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = load_extract_files(spark, f"{tmp_path}/*.csv", _listed(spark)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(1, "a.csv", 2, "t1", "e1", "1"), (1, "a.csv", 3, None, None, None), (1, "a.csv", 4, " ", "e", " "),
+            (1, "a.csv", 5, "startTime", "endTime", "load"), (1, "a.csv", 6, "t2", "e2", "2"), (1, "a.csv", 7, "t2", "e2", "2"),
+            (2, "b.csv", 2, "t1", "e1", "3"), (2, "b.csv", 3, "t2", None, None), (2, "b.csv", 4, 't "3"', "e3", "4;5"),
+            (2, "b.csv", 5, None, None, None), *[(1, "c d+é.csv", i + 2, f"t{i}", "e", str(i)) for i in range(400)]]
+    assert sorted(map(tuple, got), key=lambda r: r[1:3]) == want
+
+
+def test_files_that_cannot_be_placed_fail(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        load_extract_files(spark, f"{tmp_path}/*.csv", _listed(spark))
+    _write_files(tmp_path, ["a.csv", "b.csv"])
+    twice = _listed(spark).unionByName(_listed(spark).where("point_id = 1").withColumn("point_id", F.lit(8).cast("long")))
+    other = _listed(spark).withColumn("value_column", F.lit("gone"))
+    for files, message in ((_listed(spark, ["a.csv"]), "b.csv is not listed"), (twice, "a.csv is not listed"),
+                           (other, "has no column gone")):
+        with pytest.raises(Exception, match=message):
+            load_extract_files(spark, f"{tmp_path}/*.csv", files).collect()
