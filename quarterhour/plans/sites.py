@@ -322,8 +322,8 @@ FORECAST_ROLLING_SQL = _site_sql("""
 SELECT site_id, h::INT AS h, (last_date + h::INT) AS date,
        last_c + h * slope_c AS forecast_consumption, last_p + h * slope_p AS forecast_production
 FROM (SELECT site_id, max(date) AS last_date,
-             coalesce(regr_slope(rolling_consumption, date - DATE '1970-01-01'), 0) AS slope_c,
-             coalesce(regr_slope(rolling_production, date - DATE '1970-01-01'), 0) AS slope_p,
+             coalesce(nullif(regr_slope(rolling_consumption, date - DATE '1970-01-01'), 'nan'), 0) AS slope_c,
+             coalesce(nullif(regr_slope(rolling_production, date - DATE '1970-01-01'), 'nan'), 0) AS slope_p,
              arg_max(rolling_consumption, date) AS last_c, arg_max(rolling_production, date) AS last_p
       FROM rolling GROUP BY site_id)
 CROSS JOIN range(1, 15) AS t(h)""", [_DAILY, _ROLLING])
@@ -336,8 +336,8 @@ SELECT c.site_id, h::INT AS h, count(*) AS forecasts,
        avg(abs(a.rolling_production - c.last_p)) AS naive_mae_production
 FROM (SELECT e.site_id, e.cut, arg_max(r.rolling_consumption, r.date) AS last_c,
              arg_max(r.rolling_production, r.date) AS last_p,
-             coalesce(regr_slope(r.rolling_consumption, r.date - DATE '1970-01-01'), 0) AS slope_c,
-             coalesce(regr_slope(r.rolling_production, r.date - DATE '1970-01-01'), 0) AS slope_p
+             coalesce(nullif(regr_slope(r.rolling_consumption, r.date - DATE '1970-01-01'), 'nan'), 0) AS slope_c,
+             coalesce(nullif(regr_slope(r.rolling_production, r.date - DATE '1970-01-01'), 'nan'), 0) AS slope_p
       FROM (SELECT site_id, max(date) AS cut FROM rolling GROUP BY site_id, date_trunc('month', date)) e
       JOIN rolling r ON r.site_id = e.site_id AND r.date <= e.cut GROUP BY ALL) c
 CROSS JOIN range(1, 15) AS t(h)

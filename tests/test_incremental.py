@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarterhour import tables
@@ -83,3 +84,42 @@ def test_point_emptied_by_a_later_file_disappears(spark):
     assert alone.table().count() == 2
     alone.apply(later)
     assert alone.table().count() == 0
+
+
+def _files(folder) -> dict[str, int]:
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_withdrawn_files_leave_no_trace(spark, tiny_dir, tmp_path):
+    raw = tables.meter_readings(spark, tiny_dir)
+    pulled = F.col("source_file").endswith("_r2.csv")
+    store = CleanSeriesStore(spark, str(tmp_path), buckets=4)
+    store.apply(raw)
+    everything, before = store.table().toPandas(), _files(tmp_path)
+    assert store.withdraw(raw.where(pulled))
+    from quarterhour.plans.clean import SeriesClean
+    from quarterhour.sources.raw import parse_readings
+    expected = SeriesClean(parse_readings(raw.where(~pulled))).series()
+    assert assert_same_rows(store.table(), _Frame(expected), ["point_id", "ts"]) > 0
+    assert store.table().agg(F.sum("value")).first()[0] != pytest.approx(everything["value"].sum(), rel=1e-9)
+    # No file was rewritten, and the new ones hold touched points only.
+    after = _files(tmp_path)
+    assert before.items() <= after.items()
+    touched = {r.point_id for r in raw.where(pulled).select("point_id").distinct().collect()}
+    added = [p for p in after if p not in before and "/output/" in p]
+    assert {r.point_id for r in spark.read.parquet(*added).select("point_id").distinct().collect()} <= touched
+    assert not store.withdraw(raw.where(pulled))
+    assert store.apply(raw) and not store.apply(raw)
+    restored = store.table()
+    assert_same_rows(restored, _Frame(spark.createDataFrame(everything, restored.schema)), ["point_id", "ts"])
+    store.fold()
+    assert_same_rows(store.table(), _Frame(restored), ["point_id", "ts"])
+    assert not store.apply(raw)
+
+
+def test_withdrawn_price_files_change_their_months_only(spark, tiny_dir, tmp_path):
+    raw = tables.spot_prices(spark, tiny_dir)
+    pulled = F.col("source_file").endswith("_r2.csv")
+    store, other = (MonthlyPriceStore(spark, str(tmp_path / name)) for name in ("all", "without"))
+    assert store.apply(raw) and store.withdraw(raw.where(pulled)) and other.apply(raw.where(~pulled))
+    assert assert_same_rows(store.table(), _Frame(other.table()), ["area_id", "year", "month"]) > 0

@@ -22,7 +22,7 @@ def test_a_stopped_batch_stays_out_until_it_is_applied_again(spark, tmp_path, mo
     store = CleanSeriesStore(spark, str(tmp_path / "store"), buckets=1)
     store.apply(extract(spark, 1, "a.csv"))
     with monkeypatch.context() as m:
-        m.setattr(store, "_overwrite_partitions", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        m.setattr(store, "_publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             store.apply(extract(spark, 2, "b.csv"))
     store.apply(extract(spark, 3, "c.csv"))
@@ -41,3 +41,24 @@ def test_output_folder_does_not_depend_on_the_application(spark):
 def test_inferred_type_of_a_column(spark, texts, expected):
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     assert frame.agg(value_dtype(F.col("t"))).first()[0] == expected
+
+
+def test_a_stopped_withdrawal_has_no_effect(spark, tmp_path, monkeypatch):
+    store = CleanSeriesStore(spark, str(tmp_path / "store"), buckets=2)
+    for point, name in ((1, "a.csv"), (2, "b.csv")):
+        store.apply(extract(spark, point, name))
+    names = spark.createDataFrame([("b.csv",), ("never.csv",)], "source_file string")
+    write = CleanSeriesStore._write
+
+    def stop_before_log(self, df, part, *rest):
+        if part == "log":
+            raise RuntimeError("stopped")
+        write(self, df, part, *rest)
+
+    with monkeypatch.context() as m:
+        m.setattr(CleanSeriesStore, "_write", stop_before_log)
+        with pytest.raises(RuntimeError):
+            store.withdraw(names)
+    assert {r.point_id for r in store.table().collect()} == {1, 2}
+    assert store.withdraw(names) and not store.withdraw(names)
+    assert {r.point_id for r in store.table().collect()} == {1}
