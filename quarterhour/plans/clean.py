@@ -72,7 +72,7 @@ class SeriesClean:
 
     @cached_property
     def fences(self) -> DataFrame:
-        return iqr_fences(self.usable, self.keys, k=self.fence_multiplier)
+        return iqr_fences(self.usable, self.keys, k=self.fence_multiplier, few_keys=self._broadcast)
 
     @cached_property
     def repaired(self) -> DataFrame:
