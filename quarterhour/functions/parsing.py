@@ -69,7 +69,12 @@ def value_dtype(text) -> Column:
     ``int64`` when every text is an integer numeral, ``float64`` when every text is
     numeric or a missing marker, else ``object``.
     """
-    kind = F.min(text_kind(text))
+    return dtype_of_kinds(text_kind(text))
+
+
+def dtype_of_kinds(kinds) -> Column:
+    """Aggregate: :func:`value_dtype` of texts of which only the :func:`text_kind` is left."""
+    kind = F.min(kinds)
     return (F.when(kind == 2, F.lit("int64"))
             .when(kind == 1, F.lit("float64"))
             .otherwise(F.lit("object")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhour.functions.change import round_half_even
-from quarterhour.functions.parsing import value_dtype
+from quarterhour.functions.parsing import dtype_of_kinds, value_dtype
 
 
 def _rounded(c: Column) -> Column:
@@ -22,13 +22,13 @@ def _rounded(c: Column) -> Column:
 
 
 def profile(parsed: DataFrame, keys: Sequence[str], value: str, text: str,
-            names: dict[str, str], extra: dict[str, Column] | None = None) -> DataFrame:
+            names: dict[str, str], extra: dict[str, Column] | None = None, kind: str | None = None) -> DataFrame:
     """One row per key over raw rows.
 
     ``names`` maps the generic figure names (``null_time``, ``null_value``,
     ``duplicate_time``, ``dtype``, ``min``, ``max``, ``mean``, ``std``) to output
-    column names.  ``text`` is the raw value text used to infer the type; ``extra``
-    adds named aggregates.
+    column names.  ``text`` is the raw value text used to infer the type; when only its
+    ``text_kind`` was kept, ``kind`` names that column.  ``extra`` adds named aggregates.
     """
     extra = extra or {}
     v = F.col(value)
@@ -37,7 +37,7 @@ def profile(parsed: DataFrame, keys: Sequence[str], value: str, text: str,
         F.count_if(F.col("ts").isNull()).alias(names["null_time"]),
         F.count_if(v.isNull()).alias(names["null_value"]),
         F.count_distinct("ts").alias("_distinct_ts"),
-        value_dtype(text).alias(names["dtype"]),
+        (dtype_of_kinds(kind) if kind else value_dtype(text)).alias(names["dtype"]),
         _rounded(F.min(v)).alias(names["min"]),
         _rounded(F.max(v)).alias(names["max"]),
         _rounded(F.avg(v)).alias(names["mean"]),

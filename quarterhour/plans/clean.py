@@ -74,11 +74,14 @@ class SeriesClean:
     def fences(self) -> DataFrame:
         return iqr_fences(self.usable, self.keys, k=self.fence_multiplier, few_keys=self._broadcast)
 
+    def first_repair(self) -> DataFrame:
+        """Usable rows flagged and repaired by row position (off-grid rows included), for a single reader."""
+        return flag_and_repair(self.usable, self.fences, self.keys, broadcast_fences=self._broadcast)
+
     @cached_property
     def repaired(self) -> DataFrame:
-        """Usable rows flagged and repaired by row position (off-grid rows included)."""
-        return self._cut(flag_and_repair(self.usable, self.fences, self.keys,
-                                         broadcast_fences=self._broadcast))
+        """The rows of :meth:`first_repair`, for several readers."""
+        return self._cut(self.first_repair())
 
     @cached_property
     def filled(self) -> DataFrame:

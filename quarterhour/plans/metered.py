@@ -32,15 +32,22 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(tables.meter_readings(spark, data_dir))
 
 
-def clean_run(spark: SparkSession, data_dir: str, materialize: bool = True) -> SeriesClean:
+def clean_run(spark: SparkSession, data_dir: str, materialize: bool = True,
+              parsed: DataFrame | None = None) -> SeriesClean:
     """The stages of cleaning every metered point of ``data_dir``.
 
-    Jobs that read one stage only need not ``materialize`` it.
+    Jobs that read one stage only need not ``materialize`` it.  ``parsed`` is the parsed
+    readings when already at hand.
     """
-    return SeriesClean(parsed_readings(spark, data_dir), KEYS,
+    return SeriesClean(parsed if parsed is not None else parsed_readings(spark, data_dir), KEYS,
                        series_bound=series_bound(spark, data_dir), materialize=materialize)
 
 
+def by_point(series: DataFrame) -> DataFrame:
+    """``series`` in ranges of point and time, so that reading one point opens few of its files."""
+    return series.repartitionByRange("point_id", "ts").sortWithinPartitions("point_id", "ts")
+
+
 def clean_metered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every point into a gap-free 15-minute series, write it and return it.
 
@@ -50,7 +57,7 @@ def clean_metered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = clean_run(spark, data_dir)
     root = output_root(spark)
-    write_table(run.series().sortWithinPartitions("point_id", "ts"), f"{root}/clean_series")
+    write_table(by_point(run.series()), f"{root}/clean_series")
     write_table(run.audit(), f"{root}/cleaning_audit")
     return spark.read.parquet(f"{root}/clean_series")
 
@@ -94,13 +101,13 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deduplicated usable row, unchanged, with its outlier flag."""
-    return clean_run(spark, data_dir).repaired.select(
+    return clean_run(spark, data_dir).first_repair().select(
         "point_id", "ts", F.col("_raw_value").alias("value"), "is_outlier")
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after the first repair pass: non-positive values interpolated by row position."""
-    return clean_run(spark, data_dir).repaired.select("point_id", "ts", "value", "is_outlier")
+    return clean_run(spark, data_dir).first_repair().select("point_id", "ts", "value", "is_outlier")
 
 
 def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:

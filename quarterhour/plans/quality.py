@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhour import tables
+from quarterhour.functions.parsing import text_kind
 from quarterhour.operators.gaps import file_gap_report, file_missing_slots, late_lines
 from quarterhour.operators.profile import approx_profile, profile
 from quarterhour.plans import duckdb_sql as S
@@ -24,6 +25,11 @@ def parsed_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(tables.meter_readings(spark, data_dir), keep_text=True)
 
 
+def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed raw reading lines with the kind of their value text, ``_kind``, instead of the text."""
+    parsed = parsed_with_text(spark, data_dir)
+    return parsed.withColumn("_kind", text_kind("_value_text")).drop("_time_text", "_value_text")
+
 
 class StrictTimeError(ValueError):
     """Raised in strict mode when an extract holds a time that does not parse."""
@@ -82,10 +88,10 @@ def ingest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
     """Profile of each point's raw readings beside the totals of its per-file gap check (lazy).
 
-    ``parsed`` is the parsed raw lines (with their value text) when already at hand.
+    ``parsed`` is the result of :func:`typed_lines` when already at hand.
     """
-    parsed = parsed if parsed is not None else parsed_with_text(spark, data_dir)
-    prof = profile(parsed, ["point_id"], "value", "_value_text", SERIES_PROFILE_NAMES)
+    parsed = parsed if parsed is not None else typed_lines(spark, data_dir)
+    prof = profile(parsed, ["point_id"], "value", "_value_text", SERIES_PROFILE_NAMES, kind="_kind")
     gaps = file_gap_report(parsed).groupBy("point_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("expected_rows").cast("long").alias("expected_rows"),
@@ -102,7 +108,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarterhour.plans.prices import profile_price
 
     root = f"{output_root(spark)}/quality"
-    parsed = cut_lineage(parsed_with_text(spark, data_dir))
+    parsed = cut_lineage(typed_lines(spark, data_dir))
     write_table(file_gap_report(parsed), f"{root}/file_gap_report")
     write_table(profile_price(spark, data_dir), f"{root}/price_profile")
     write_table(quality_report(spark, data_dir, parsed), f"{root}/quality_report")

@@ -71,11 +71,11 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     vdir = f"{root}/versions/{version}"
 
-    parsed = cut_lineage(quality.parsed_with_text(spark, data_dir))
+    parsed = cut_lineage(quality.typed_lines(spark, data_dir))
     write_table(quality.quality_report(spark, data_dir, parsed), f"{vdir}/quality_report")
     write_table(prices.profile_price(spark, data_dir), f"{vdir}/price_profile")
-    run = metered.clean_run(spark, data_dir)
-    write_table(run.series().sortWithinPartitions("point_id", "ts"), f"{vdir}/clean_series")
+    run = metered.clean_run(spark, data_dir, parsed=parsed)
+    write_table(metered.by_point(run.series()), f"{vdir}/clean_series")
     write_table(prices.monthly_prices(spark, data_dir)
                 .repartitionByRange("area_id", "year", "month")
                 .sortWithinPartitions("area_id", "year", "month"), f"{vdir}/monthly_price")
