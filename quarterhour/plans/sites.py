@@ -35,8 +35,9 @@ def site_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     return M.sites(points), n <= BROADCAST_SERIES_LIMIT
 
 
-def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_run(spark, data_dir).filled
+def aligned(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Consumption and production of each site, from all readings or only the ``parsed`` ones."""
+    clean = clean_run(spark, data_dir, parsed=parsed).filled
     sites, small = site_table(spark, data_dir)
     return M.align(clean, sites, broadcast_sites=small)
 

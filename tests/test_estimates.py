@@ -1,4 +1,4 @@
-"""Overlapping intervals against all pairs, and the jobs on estimated readings against SQL."""
+"""Overlapping intervals against all pairs, and the jobs on estimates, signals and revisions against SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 import pytest
 
 from quarterhour.operators.intervals import overlapping
-from quarterhour.plans import estimates
+from quarterhour.plans import estimates, signals
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -31,8 +31,11 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     assert sorted(tuple(r) for r in got.select("i", "j", "overlap_start", "overlap_end").collect()) == want
 
 
-@pytest.mark.parametrize("name, keys", [("outages_in_price_spikes", ["point_id", "gap_start", "spike_start"]),
-                                        ("estimated_share_monthly", ["point_id", "year", "month"])])
-def test_jobs_equal_their_sql(spark, small_dir, name, keys):
-    got = getattr(estimates, name)(spark, small_dir)
-    assert assert_same_rows(got, duck(small_dir).sql(getattr(estimates, f"{name.upper()}_SQL")), keys) > 0
+@pytest.mark.parametrize("module, name, keys", [
+    (estimates, "outages_in_price_spikes", ["point_id", "gap_start", "spike_start"]),
+    (estimates, "estimated_share_monthly", ["point_id", "year", "month"]),
+    (signals, "price_early_warning", ["area_id", "lag_days"]),
+    (signals, "revision_impact_monthly", ["measure", "series_id", "year", "month"])])
+def test_jobs_equal_their_sql(spark, small_dir, module, name, keys):
+    got = getattr(module, name)(spark, small_dir)
+    assert assert_same_rows(got, duck(small_dir).sql(getattr(module, f"{name.upper()}_SQL")), keys) > 0
