@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarterhour.llm.tokens import RangeHash, Words, configure_batches, mix, pieces
+from quarterhour.llm.tokens import RangeHash, Words, configure_batches, keeps_columns, mix, pieces
 from quarterhour.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -190,6 +190,7 @@ def score_quality(docs: DataFrame, text: str = "text", threshold: float = 0.5) -
         "kept", ~c["base_failed"] & (F.coalesce(c["posterior"], F.lit(0.0)) >= threshold)))
 
 
+@keeps_columns
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is judged good, with their own columns."""
     return score_quality(docs, text).where(F.col("quality.kept")).select(*docs.columns)

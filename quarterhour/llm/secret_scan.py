@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterhour.llm.tokens import keeps_columns
 from quarterhour.tables import read_table
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -123,6 +124,7 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     return out.withColumn("secrets", F.array_sort(F.concat(F.col("secrets"), F.filter(_located(body, 3), new))))
 
 
+@keeps_columns
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``[secret]``; overlapping spans become one mask.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from quarterhour.llm.tokens import RangeHash, Words, configure_batches, mix, pieces
+from quarterhour.llm.tokens import RangeHash, Words, configure_batches, keeps_columns, mix, pieces
 from quarterhour.session import broadcast_if_small, cut_lineage
 from quarterhour.tables import read_table
 
@@ -234,6 +234,7 @@ def find_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.when(F.col("id").isNotNull(), F.coalesce("first_id", "id")).alias("component_id"))
 
 
+@keeps_columns
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` but for near-duplicates: of each group one row with the smallest id stays.
 

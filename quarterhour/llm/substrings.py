@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quarterhour.llm.tokens import RangeHash, Words, configure_batches, mix, pieces
+from quarterhour.llm.tokens import RangeHash, Words, configure_batches, keeps_columns, mix, pieces
 from quarterhour.tables import read_table
 
 #: Words in the shortest passage that counts as repeated.
@@ -198,6 +198,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     return parsed.withColumn("kept", kept).select(*[c for c in docs.columns if c != "kept"], "kept")
 
 
+@keeps_columns
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of the text; texts of which nothing is left are dropped.
 

@@ -8,12 +8,14 @@ sums; two different ranges collide with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
+from inspect import signature
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text held as numpy arrays at a time; one longer text is taken whole.
@@ -33,6 +35,22 @@ def configure_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
+def keeps_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``step``, which returns the columns of its first argument, give back their values too.
+
+    It sees all columns but those that its arguments ``text`` and ``doc_id`` name under neutral names,
+    so that none is taken for one of its own.
+    """
+    @wraps(step)
+    def kept(docs: DataFrame, *args, **named) -> DataFrame:
+        given = signature(step).bind(docs, *args, **named)
+        given.apply_defaults()
+        used = {given.arguments.get("text"), given.arguments.get("doc_id")}
+        neutral = docs.toDF(*[c if c in used else f"_input_{i}" for i, c in enumerate(docs.columns)])
+        return step(neutral, *args, **named).toDF(*docs.columns)
+    return kept
+
+
 def words_of(text: Column) -> Column:
     """The words of a text column as an array; null gives an empty array."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
