@@ -156,8 +156,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     spans = F.col("secrets")
     base = F.filter(spans, lambda s: s["rank"] < 3)
+
+    def count(rank: int) -> Column:
+        # Spark hands a second parameter of the function the element's place, so it takes the span alone.
+        found = F.filter(spans, lambda s: s["rank"] == rank)
+        return F.size(found).cast("long").alias(f"n_{PATTERNS[rank][0]}")
+
     return find_secrets(docs).select(
-        "doc_id",
-        *[F.size(F.filter(spans, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{PATTERNS[k][0]}")
-          for k in range(3)],
+        "doc_id", *[count(rank) for rank in range(3)],
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
