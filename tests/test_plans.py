@@ -59,3 +59,12 @@ def test_scans_prune_columns(spark, tiny_dir):
     for read in schemas:
         assert "start_time" in read
         assert "value" not in read and "end_time" not in read
+
+
+def test_stored_stages_keep_only_what_later_stages_read(spark, tiny_dir):
+    raw = tables.meter_readings(spark, tiny_dir)
+    clean = SeriesClean(parse_readings(raw), series_bound=1000, materialize=True)
+    assert clean.deduped.columns == ["point_id", "_chunk", "ts", "value", "_mismatch"]
+    assert set(clean.repaired.columns) == {"point_id", "_chunk", "ts", "value", "_raw_value", "is_outlier", "_pos",
+                                           "_first_ts", "_last_ts"}
+    assert all("FileScan parquet" in _plan(df) for df in (clean.deduped, clean.repaired))
