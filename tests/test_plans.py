@@ -6,7 +6,7 @@ import pytest
 
 from quarterhour import tables
 from quarterhour.operators import measures as M
-from quarterhour.plans import prices, quality
+from quarterhour.plans import prices, quality, signals
 from quarterhour.plans.clean import SeriesClean
 from quarterhour.plans.forecast import forecast_from_sums, weighted_sums
 from quarterhour.sources.raw import parse_readings
@@ -68,3 +68,7 @@ def test_stored_stages_keep_only_what_later_stages_read(spark, tiny_dir):
     assert set(clean.repaired.columns) == {"point_id", "_chunk", "ts", "value", "_raw_value", "is_outlier", "_pos",
                                            "_first_ts", "_last_ts"}
     assert all("FileScan parquet" in _plan(df) for df in (clean.deduped, clean.repaired))
+
+
+def test_figures_before_and_after_revisions_are_worked_out_in_turn(spark, tiny_dir):
+    assert "Window" not in _plan(signals.revision_impact_monthly(spark, tiny_dir))
