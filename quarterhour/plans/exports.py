@@ -17,7 +17,7 @@ from quarterhour.functions.schemas import schema
 from quarterhour import tables
 from quarterhour.plans import duckdb_sql as S
 from quarterhour.plans import metered, prices
-from quarterhour.session import broadcast_if_small, cut_lineage, output_root
+from quarterhour.session import broadcast_if_small, output_root, store_rows
 
 #: Value column of each kind of series in the dashboard files.
 VALUE_COLUMNS = {"consumption": "consumption_mwh_h", "production": "production_mwh_h"}
@@ -85,7 +85,7 @@ def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = f"{output_root(spark)}/dashboard"
     # Each kind's files read the series twice: to find the ranges, and to write them.
-    series = cut_lineage(metered.clean_run(spark, data_dir).series())
+    series = store_rows(metered.clean_run(spark, data_dir).series())
     write_series_csv(series, tables.metering_points(spark, data_dir), root)
     write_monthly_price_csv(prices.monthly_prices(spark, data_dir), root)
     return read_series_csv(spark, root)

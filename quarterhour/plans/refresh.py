@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarterhour.functions.schemas import schema
 from quarterhour import tables
 from quarterhour.plans import metered, prices, quality
-from quarterhour.session import configure, cut_lineage, output_root
+from quarterhour.session import configure, output_root, store_rows
 from quarterhour.sources.sinks import write_table
 
 #: The outputs of a refresh, in the order they are written: profiles before cleaning.
@@ -71,11 +71,11 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     vdir = f"{root}/versions/{version}"
 
-    parsed = cut_lineage(quality.typed_lines(spark, data_dir))
+    parsed = store_rows(quality.typed_lines(spark, data_dir))
     write_table(quality.quality_report(spark, data_dir, parsed), f"{vdir}/quality_report")
     write_table(prices.profile_price(spark, data_dir), f"{vdir}/price_profile")
     run = metered.clean_run(spark, data_dir, parsed=parsed)
-    write_table(metered.by_point(run.series()), f"{vdir}/clean_series")
+    write_table(run.series(metered.by_point), f"{vdir}/clean_series")
     write_table(prices.monthly_prices(spark, data_dir)
                 .repartitionByRange("area_id", "year", "month")
                 .sortWithinPartitions("area_id", "year", "month"), f"{vdir}/monthly_price")

@@ -53,9 +53,13 @@ class _Store:
         raise NotImplementedError
 
     def _output(self, lines: DataFrame, keys: int) -> DataFrame:
-        """The output of ``keys`` keys from all their kept lines, with the key column."""
+        """The output of ``keys`` keys from all their kept lines, with the key column, arranged for the files."""
         raise NotImplementedError
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Ranges of key and time keep the rows of one key in few files, and a hot key in several tasks.
+        return rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+
     def _read(self, part: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{part}")
 
@@ -133,14 +137,13 @@ class _Store:
         self._publish(version, self._output(lines, keys), log)
 
     def _publish(self, version: str, output: DataFrame, log: DataFrame) -> None:
-        # Ranges of key and time keep the rows of one key in few files, and a hot key in several tasks.
-        self._write(output.repartitionByRange(*self.order).sortWithinPartitions(*self.order), "output", version)
+        self._write(output, "output", version)
         self._write(log.coalesce(1), "log", version)
 
     def fold(self) -> None:
         """Write the table anew as one version, so that later reads skip all earlier ones."""
         version = self._next_version()
-        rows = self._rows()
+        rows = self._arranged(self._rows())
         self._write(self._read("touched").where(F.col("version").isin(self._versions())).select(self.key).distinct(),
                     "touched", version)
         self._publish(version, rows, self.spark.createDataFrame([(None, None)], "source_file string, applied boolean"))
@@ -165,7 +168,7 @@ class CleanSeriesStore(_Store):
         return lines
 
     def _output(self, lines: DataFrame, keys: int) -> DataFrame:
-        return SeriesClean(parse_readings(lines), series_bound=keys, materialize=True).series()
+        return SeriesClean(parse_readings(lines), series_bound=keys, materialize=True).series(self._arranged)
 
     def table(self) -> DataFrame:
         """The stored clean series."""
@@ -193,7 +196,7 @@ class MonthlyPriceStore(_Store):
 
     def _output(self, lines: DataFrame, keys: int) -> DataFrame:
         monthly = monthly_mean_price(lines.drop(MONTH_KEY), ("area_id",), self.exclude_months)
-        return monthly.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month"))
+        return self._arranged(monthly.withColumn(MONTH_KEY, F.col("year") * 100 + F.col("month")))
 
     def table(self) -> DataFrame:
         """The stored monthly prices."""
