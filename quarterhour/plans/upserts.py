@@ -168,7 +168,8 @@ class CleanSeriesStore(_Store):
         return lines
 
     def _output(self, lines: DataFrame, keys: int) -> DataFrame:
-        return SeriesClean(parse_readings(lines), series_bound=keys, materialize=True).series(self._arranged)
+        clean = SeriesClean(parse_readings(lines), series_bound=keys, materialize=True, counted=False)
+        return clean.series(self._arranged)
 
     def table(self) -> DataFrame:
         """The stored clean series."""

@@ -6,7 +6,7 @@ import pytest
 
 from quarterhour import tables
 from quarterhour.operators import measures as M
-from quarterhour.plans import prices, quality, signals
+from quarterhour.plans import metered, prices, quality, signals
 from quarterhour.plans.clean import SeriesClean
 from quarterhour.plans.forecast import forecast_from_sums, weighted_sums
 from quarterhour.sources.raw import parse_readings
@@ -72,3 +72,11 @@ def test_stored_stages_keep_only_what_later_stages_read(spark, tiny_dir):
 
 def test_figures_before_and_after_revisions_are_worked_out_in_turn(spark, tiny_dir):
     assert "Window" not in _plan(signals.revision_impact_monthly(spark, tiny_dir))
+
+
+def test_only_the_audit_counts_deliveries(spark, tiny_dir):
+    run = metered.clean_run(spark, tiny_dir)
+    assert not {"_versions", "_mismatch"} & set(run._scanned.columns)
+    audited = metered.clean_run(spark, tiny_dir, counted=True)
+    assert {"_versions", "_mismatch"} <= set(audited._scanned.columns)
+    assert audited.filled.exceptAll(run.filled).isEmpty() and run.filled.exceptAll(audited.filled).isEmpty()
