@@ -17,6 +17,7 @@ from quarterhour.functions.schemas import schema
 from quarterhour import tables
 from quarterhour.plans import duckdb_sql as S
 from quarterhour.plans import metered, prices
+from quarterhour.plans.clean import with_calendar
 from quarterhour.session import broadcast_if_small, output_root, store_rows
 
 #: Value column of each kind of series in the dashboard files.
@@ -35,23 +36,21 @@ def _file_schema(value_column: str) -> StructType:
     return schema(f"startTime_local string, {value_column} double, {_CALENDAR}")
 
 
-def write_series_csv(series: DataFrame, points: DataFrame, root: str) -> None:
+def write_series_csv(filled: DataFrame, points: DataFrame, root: str) -> None:
     """Write each kind's clean series to ``<root>/<kind>/point_id=<id>/`` as header CSV.
 
     Range partitioning on ``(point_id, ts)`` spreads a long point over several
-    tasks and files while keeping its rows in time order from file to file.
+    tasks and files while keeping its rows in time order from file to file.  The rows
+    get their local time and calendar fields after it, so that it moves narrow rows.
     """
     kinds = broadcast_if_small(points.select("point_id", "out_column"), points.count())
-    rows = series.join(kinds, "point_id")
+    rows = filled.join(kinds, "point_id")
     for kind, column in VALUE_COLUMNS.items():
-        out = (rows.where(F.col("out_column") == column)
-               .select("point_id", "ts",
-                       F.date_format("local_time", LOCAL_TEXT_FORMAT).alias("startTime_local"),
-                       F.col("value").alias(column), "is_outlier", "year", "month", "month_name",
-                       "month_year", "month_year_sort", "day", "hour")
-               .repartitionByRange("point_id", "ts")
-               .sortWithinPartitions("point_id", "ts")
-               .drop("ts"))
+        of_kind = rows.where(F.col("out_column") == column).drop("out_column")
+        out = with_calendar(metered.by_point(of_kind)).select(
+            "point_id", F.date_format("local_time", LOCAL_TEXT_FORMAT).alias("startTime_local"),
+            F.col("value").alias(column), "is_outlier", "year", "month", "month_name",
+            "month_year", "month_year_sort", "day", "hour")
         out.write.mode("overwrite").partitionBy("point_id").option("header", True).csv(
             f"{root}/{kind}")
 
@@ -84,9 +83,9 @@ def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The returned rows are read back from the written files.
     """
     root = f"{output_root(spark)}/dashboard"
-    # Each kind's files read the series twice: to find the ranges, and to write them.
-    series = store_rows(metered.clean_run(spark, data_dir).series())
-    write_series_csv(series, tables.metering_points(spark, data_dir), root)
+    # Each kind's files read the slots twice: to find the ranges, and to write them.
+    filled = store_rows(metered.clean_run(spark, data_dir).filled)
+    write_series_csv(filled, tables.metering_points(spark, data_dir), root)
     write_monthly_price_csv(prices.monthly_prices(spark, data_dir), root)
     return read_series_csv(spark, root)
 

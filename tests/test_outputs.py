@@ -86,3 +86,10 @@ def test_learned_forecast_beats_simple_baselines_on_held_out_days(spark, small_d
                 F.count(F.lit(1)).alias("n")).first()
     assert err.n > 0
     assert err.model < err.mean
+
+
+def test_export_moves_rows_without_calendar_fields(spark, tiny_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exports, "store_rows", lambda df: stored.append(df.columns) or df)
+    exports.export_dashboard_files(spark, tiny_dir)
+    assert stored == [["point_id", "ts", "value", "is_outlier"]]
