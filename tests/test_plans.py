@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarterhour import tables
 from quarterhour.operators import measures as M
-from quarterhour.plans import metered, prices, quality, signals
+from quarterhour.plans import metered, prices, quality, signals, sites
 from quarterhour.plans.clean import SeriesClean
 from quarterhour.plans.forecast import forecast_from_sums, weighted_sums
 from quarterhour.sources.raw import parse_readings
@@ -80,3 +82,9 @@ def test_only_the_audit_counts_deliveries(spark, tiny_dir):
     audited = metered.clean_run(spark, tiny_dir, counted=True)
     assert {"_versions", "_mismatch"} <= set(audited._scanned.columns)
     assert audited.filled.exceptAll(run.filled).isEmpty() and run.filled.exceptAll(audited.filled).isEmpty()
+
+
+def test_measures_for_a_period_pair_the_series_once(spark, tiny_dir):
+    pairing = r"keys=\[site_id#\d+L?, ts#"
+    assert re.search(pairing, _plan(sites.rolling_average(spark, tiny_dir)))
+    assert not re.search(pairing, _plan(sites.measures_for_period(spark, tiny_dir)))
