@@ -28,7 +28,10 @@ def parsed_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed raw reading lines with the kind of their value text, ``_kind``, instead of the text."""
     parsed = parsed_with_text(spark, data_dir)
-    return parsed.withColumn("_kind", text_kind("_value_text")).drop("_time_text", "_value_text")
+    # A text that parsed is a numeral, and a whole one without a point: only the few others need the patterns.
+    kind = (F.when(F.col("value").isNotNull(), F.when(F.col("_value_text").contains("."), 1).otherwise(2))
+            .otherwise(text_kind("_value_text")))
+    return parsed.withColumn("_kind", kind).drop("_time_text", "_value_text")
 
 
 class StrictTimeError(ValueError):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterhour import tables
+from quarterhour.functions.parsing import text_kind
 from quarterhour.plans import exports, forecast, metered, prices, quality, refresh
 
 
@@ -93,3 +94,12 @@ def test_export_moves_rows_without_calendar_fields(spark, tiny_dir, monkeypatch)
     monkeypatch.setattr(exports, "store_rows", lambda df: stored.append(df.columns) or df)
     exports.export_dashboard_files(spark, tiny_dir)
     assert stored == [["point_id", "ts", "value", "is_outlier"]]
+
+
+def test_kinds_of_typed_lines_equal_those_of_their_texts(spark, tmp_path):
+    texts = ["1", "-12", "+3.", ".5", "1.25", " 7 ", "", " ", "NaN", "n/a", "1,5", "-", "1e3", "12\n", None]
+    raw = spark.createDataFrame([(1, "a.csv", i, "2024-01-01T00:00:00Z", None, t) for i, t in enumerate(texts)],
+                                "point_id long, source_file string, line_no long, start_time string, end_time string, value string")
+    raw.write.parquet(str(tmp_path / "meter_readings.parquet"))
+    expected = {r.line_no: r.kind for r in raw.select("line_no", text_kind("value").alias("kind")).collect()}
+    assert {r.line_no: r._kind for r in quality.typed_lines(spark, str(tmp_path)).collect()} == expected
